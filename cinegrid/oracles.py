@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each statement reads the landed tables registered as views under their names
+and is used by the tests to check the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
