@@ -23,7 +23,7 @@ from cinegrid.sources import sinks, tables
 DAY = "processed_date"
 BACKFILL_FROM = "2025-01-01"
 BACKFILL_TO = "2025-06-30"
-BACKFILL_CHUNK_DAYS = 64
+BACKFILL_CHUNK_DAYS = 92
 DIMENSION_BATCH = "month"
 
 # Declared column types of the relational history table.  Text columns keep

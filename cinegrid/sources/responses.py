@@ -48,6 +48,14 @@ def _parse(responses: DataFrame, feed: str) -> tuple[DataFrame, Column]:
     return rows, ok200
 
 
+def usable_responses(responses: DataFrame, feed: str) -> DataFrame:
+    """Responses of ``feed`` whose body parsed to a record list (an empty list counts)."""
+    rows, _ = _parse(responses, feed)
+    return rows.filter(F.col("_items").isNotNull()).select(
+        F.lit(feed).alias("feed"), DAY, "page", "requested_at", "response_id"
+    )
+
+
 def ingest_responses(responses: DataFrame, feed: str) -> Ingested:
     """Typed raw records of ``feed`` ('IMDB' or 'TMDB'), one per list element.
 

@@ -2,7 +2,9 @@
 
 Stage outputs are partitioned by ``processed_date`` and written with dynamic
 partition overwrite, so rewriting a day replaces exactly that day's folder.
-Nothing is coalesced to one file: each task writes its own part.
+Before a partitioned write the rows are rebalanced on the partition column:
+AQE then packs small days into few files and splits a heavy day over several
+tasks, instead of one file per task and day or one task per day.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ def genres_to_list_text(col: Column | str) -> Column:
 def write_parquet_by_day(df: DataFrame, path: str, partition_by: str = "processed_date") -> None:
     """Write ``df`` as Parquet partitioned by day, replacing only the days present."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
@@ -55,7 +58,8 @@ def write_csv_by_day(df: DataFrame, path: str, partition_by: str = "processed_da
         if isinstance(field.dataType, T.ArrayType):
             out = out.withColumn(field.name, genres_to_list_text(field.name))
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("escape", '"')
