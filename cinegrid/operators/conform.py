@@ -19,7 +19,10 @@ from cinegrid.schemas import CLEAN_STAGE_COLUMNS
 # Label for a missing IMDb language; the misspelling is the established value.
 UNKNOWN_LANGUAGE = "Unkown"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _present(c: Column) -> Column:
@@ -49,7 +52,7 @@ def conform_imdb(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("isAdult"), F.lit(False)).alias("is_adult"),
         valid_iso_date("releaseDate").alias("release_date"),
         F.when(F.size(langs) > 0, unicode_trim(F.get(langs, 0))).otherwise(F.lit(UNKNOWN_LANGUAGE)).alias("language"),
-        F.coalesce(F.col("genres"), _EMPTY_STRINGS).alias("genres"),
+        F.coalesce(F.col("genres"), _empty_strings()).alias("genres"),
         F.coalesce(F.col("averageRating"), F.lit(0.0)).alias("rating"),
         F.coalesce(F.col("numVotes"), F.lit(0)).alias("vote_count"),
         F.coalesce(F.col("metascore"), F.lit(0)).alias("metascore"),

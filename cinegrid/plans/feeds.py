@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cinegrid.operators import conform, lookup, merge, scoring
 from cinegrid.operators.enrich import catalog_extract, enrich
-from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, SCORED_STAGE_COLUMNS
+from cinegrid.schemas import struct, CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, SCORED_STAGE_COLUMNS
 from cinegrid.session import work_folder
 from cinegrid.sources import sinks, tables
 from cinegrid.sources.literal_lines import parse_stage, split_parsed
@@ -21,7 +21,7 @@ from cinegrid.sources.responses import ingest_responses
 log = logging.getLogger(__name__)
 DAY = "processed_date"
 
-CLEAN_STAGE = T.StructType.fromDDL(
+CLEAN_STAGE = struct(
     "processed_date date, ingest_seq bigint, source string, movie_id string, title string, media_type string, "
     "is_adult boolean, release_date date, language string, genres array<string>, rating double, vote_count int, "
     "metascore int, popularity double, runtime int, imdb_movie_id string"

@@ -40,7 +40,7 @@ CLEAN_IMDB_FEED_SQL = f"SELECT * FROM ({_CLEAN_IMDB_ROWS}) WHERE {_IMDB_KEEP}"
 
 _CROSSWALK = f"""
 SELECT tmdb_id, CASE WHEN length({_trim('raw')}) > 0 THEN {_trim('raw')} END AS imdb_id
-FROM (SELECT tmdb_id, arg_max(imdb_id, (looked_up_at, lookup_id)) AS raw
+FROM (SELECT tmdb_id, arg_max({{'v': imdb_id}}, (looked_up_at, lookup_id)).v AS raw
       FROM id_links WHERE status = 200 GROUP BY tmdb_id)
 """
 

@@ -19,8 +19,30 @@ TMDB_RECORD_FIELDS = (
     "vote_count int, popularity double"
 )
 
-IMDB_RECORD = T.StructType.fromDDL(IMDB_RECORD_FIELDS)
-TMDB_RECORD = T.StructType.fromDDL(TMDB_RECORD_FIELDS)
+
+
+def struct(ddl: str) -> T.StructType:
+    """A StructType from ``name type, ...`` text over the few types the job uses.
+
+    Built without a session, so modules declaring schemas import anywhere.
+    """
+    return T.StructType([T.StructField(n, _TYPES[t]) for n, t in (f.strip().split(" ", 1) for f in ddl.split(","))])
+
+
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "array<string>": T.ArrayType(T.StringType()),
+    "array<int>": T.ArrayType(T.IntegerType()),
+}
+
+IMDB_RECORD = struct(IMDB_RECORD_FIELDS)
+TMDB_RECORD = struct(TMDB_RECORD_FIELDS)
 
 # Clean columns shared by both feeds, in output order.
 CLEAN_COLUMNS = [
@@ -46,12 +68,12 @@ CATALOG_DDL = (
     "rating double, vote_count int, metascore int, popularity double, runtime int, "
     "imdb_movie_id string, normalized_score double"
 )
-CATALOG = T.StructType.fromDDL(CATALOG_DDL)
+CATALOG = struct(CATALOG_DDL)
 CATALOG_COLUMNS = CATALOG.fieldNames()
 
 # The history as stored: genres kept as printed list text.
 HISTORY_DDL = CATALOG_DDL.replace("genres array<string>", "genres string")
-HISTORY = T.StructType.fromDDL(HISTORY_DDL)
+HISTORY = struct(HISTORY_DDL)
 
 CLEAN_STAGE_COLUMNS = ["processed_date", "ingest_seq", *CLEAN_COLUMNS]
 SCORED_STAGE_COLUMNS = [*CLEAN_STAGE_COLUMNS, "normalized_score"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinegrid.functions.text import unicode_trim
+from cinegrid.schemas import struct
 from cinegrid.session import work_folder
 from cinegrid.sources.responses import ingest_responses, usable_responses
 
@@ -18,15 +19,15 @@ DAY = "processed_date"
 LATENESS_DAYS = 3
 TRENDING_TOP = 3
 
-RESPONSES = T.StructType.fromDDL(
+RESPONSES = struct(
     "response_id bigint, feed string, processed_date date, page int, requested_at timestamp, status int, body string"
 )
-TMDB_LANDED = T.StructType.fromDDL(
+TMDB_LANDED = struct(
     "ingest_seq bigint, processed_date date, landed_at timestamp, page int, id bigint, title string, "
     "media_type string, adult boolean, release_date string, original_language string, genre_ids array<int>, "
     "vote_average double, vote_count int, popularity double"
 )
-IMDB_LANDED = T.StructType.fromDDL(
+IMDB_LANDED = struct(
     "ingest_seq bigint, processed_date date, landed_at timestamp, id string, primaryTitle string, type string, "
     "isAdult boolean, releaseDate string, spokenLanguages array<string>, genres array<string>, "
     "averageRating double, numVotes int, metascore int, runtimeMinutes int"
@@ -73,11 +74,11 @@ def _read_log(spark: SparkSession, out: str, name: str, schema: T.StructType) ->
 
 # ------------------------------------------------------------ response ingest
 
-INGEST_COLUMNS = T.StructType.fromDDL(
+INGEST_COLUMNS = struct(
     "feed string, processed_date date, page int, position int, response_id bigint, movie_id string, "
     "title string, vote_count int"
 )
-USED_RESPONSES = T.StructType.fromDDL(
+USED_RESPONSES = struct(
     "feed string, processed_date date, page int, requested_at timestamp, response_id bigint"
 )
 
@@ -120,7 +121,7 @@ def stream_ingest_responses(spark: SparkSession, source: str, out: str, pattern:
 
 # ------------------------------------------------------------ daily counts
 
-COUNT_INCREMENTS = T.StructType.fromDDL("feed string, processed_date date, records bigint, movies bigint")
+COUNT_INCREMENTS = struct("feed string, processed_date date, records bigint, movies bigint")
 
 
 def _day_events(stream: DataFrame, feed: str) -> DataFrame:
@@ -167,7 +168,7 @@ def stream_daily_feed_counts(
 
 # ------------------------------------------------------------ title upsert
 
-TITLE_STATE = T.StructType.fromDDL(
+TITLE_STATE = struct(
     "id bigint, title string, vote_count int, popularity double, last_date date, ingest_seq bigint"
 )
 
@@ -196,7 +197,7 @@ def stream_title_upsert(spark: SparkSession, source: str, out: str, pattern: str
 
 # ------------------------------------------------------------ hourly trending
 
-HOURLY_COUNTS = T.StructType.fromDDL("window_start timestamp, id bigint, appearances bigint")
+HOURLY_COUNTS = struct("window_start timestamp, id bigint, appearances bigint")
 
 
 def stream_hourly_trending(spark: SparkSession, source: str, out: str, pattern: str | None = None) -> DataFrame:
