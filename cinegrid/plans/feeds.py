@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cinegrid.operators import conform, lookup, merge, scoring
 from cinegrid.operators.enrich import catalog_extract, enrich
-from cinegrid.schemas import struct, CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, SCORED_STAGE_COLUMNS
+from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED, EXTRACT, GATE, SCORED_STAGE_COLUMNS, struct
 from cinegrid.session import work_folder
 from cinegrid.sources import sinks, tables
 from cinegrid.sources.literal_lines import parse_stage, split_parsed
@@ -255,7 +255,7 @@ def run_daily(spark: SparkSession, root: str, out: str, days: Column | None = No
         merged = merged.filter(days)
     gate_path = os.path.join(out, "gate")
     sinks.write_parquet_by_day(merge.row_count_gate(merged, inp.days()), gate_path)
-    gate = spark.read.parquet(gate_path)
+    gate = sinks.read_parquet_by_day(spark, gate_path, GATE)
     if days is not None:
         gate = gate.filter(days)
     alert_failing_days(gate)
@@ -265,11 +265,11 @@ def run_daily(spark: SparkSession, root: str, out: str, days: Column | None = No
     )
     enriched_path = os.path.join(out, "enriched")
     sinks.write_parquet_by_day(enrich(passing), enriched_path)
-    enriched = spark.read.parquet(enriched_path).select(*ENRICHED_COLUMNS)
+    enriched = sinks.read_parquet_by_day(spark, enriched_path, ENRICHED)
     if days is not None:
         enriched = enriched.filter(days)
     sinks.write_parquet_by_day(catalog_extract(enriched), os.path.join(out, "extract"))
-    all_extract = spark.read.parquet(os.path.join(out, "extract"))
+    all_extract = sinks.read_parquet_by_day(spark, os.path.join(out, "extract"), EXTRACT)
     publish_latest(all_extract, os.path.join(out, "latest"))
     return enriched
 

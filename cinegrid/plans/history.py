@@ -16,7 +16,7 @@ from cinegrid.operators import merge
 from cinegrid.operators.enrich import catalog_extract, enriched_catalog
 from cinegrid.operators.quality import check_required_columns as required_nulls
 from cinegrid.plans.feeds import FeedInputs, merged_frame, run_daily
-from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, HISTORY
+from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED, ENRICHED_COLUMNS, HISTORY
 from cinegrid.session import work_folder
 from cinegrid.sources import sinks, tables
 
@@ -36,8 +36,9 @@ JDBC_COLUMN_TYPES = (
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable table (an empty written table counts)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.schema("_probe int").parquet(path).limit(0).collect()
         return True
     except AnalysisException:
         return False
@@ -201,14 +202,8 @@ def backfill_catalog_range(
         spark.createDataFrame([(d,) for d in chunk], f"{DAY} date").write.mode("append").parquet(progress)
     enriched_path = os.path.join(out, "enriched")
     if not _exists(spark, enriched_path):
-        return spark.createDataFrame([], enriched_schema(spark))
-    return spark.read.parquet(enriched_path).filter(rng).select(*ENRICHED_COLUMNS)
-
-
-def enriched_schema(spark: SparkSession):
-    from cinegrid.operators.enrich import enrich
-
-    return enrich(spark.createDataFrame([], CATALOG)).schema
+        return spark.createDataFrame([], ENRICHED)
+    return sinks.read_parquet_by_day(spark, enriched_path, ENRICHED).filter(rng)
 
 
 # ------------------------------------------------------------ movie views

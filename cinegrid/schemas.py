@@ -92,3 +92,19 @@ REQUIRED_COLUMNS = [
     "vote_count",
     "normalized_score",
 ]
+
+ENRICHED = T.StructType(
+    CATALOG.fields
+    + [
+        T.StructField("release_year", T.IntegerType()),
+        T.StructField("decade", T.IntegerType()),
+        T.StructField("is_classic", T.BooleanType()),
+        T.StructField("genres_count", T.IntegerType()),
+        T.StructField("is_blockbuster", T.BooleanType()),
+    ]
+)
+# The dashboard extract: enriched rows with genres flattened to text.
+EXTRACT = T.StructType(
+    [T.StructField("genres", T.StringType()) if f.name == "genres" else f for f in ENRICHED.fields]
+)
+GATE = struct("processed_date date, row_count bigint, passed boolean")

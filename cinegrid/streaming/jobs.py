@@ -37,8 +37,12 @@ IMDB_LANDED = struct(
 def landed_stream(
     spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally matching ``pattern``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the Parquet files landing in ``folder`` or below it (optionally matching ``pattern``)."""
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True)
+    )
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
