@@ -117,22 +117,34 @@ def is_complete(feed: str) -> Column:
 
 
 def one_row_per_record(df: DataFrame) -> DataFrame:
-    """Collapse copies of a record: rows with equal ``ingest_seq`` are one record."""
-    return df.dropDuplicates(["ingest_seq"])
+    """Collapse copies of a record: rows with equal ``ingest_seq`` are one record.
+
+    Copies are exact, so their conformed rows are equal and a plain
+    ``distinct`` of the narrow clean rows collapses them: a hash aggregate
+    keyed by the whole row, partially applied on every task.
+    """
+    return df.distinct()
 
 
-def clean_imdb(raw: DataFrame) -> DataFrame:
-    """Clean IMDb stage: conform, keep complete records, one row per record."""
-    return one_row_per_record(conform_imdb(raw).filter(is_complete("IMDB"))).select(*CLEAN_STAGE_COLUMNS)
+def clean_imdb(raw: DataFrame, collapse_copies: bool = True) -> DataFrame:
+    """Clean IMDb stage: conform, keep complete records, one row per record.
+
+    With ``collapse_copies=False`` copies of a record stay; steps that are
+    insensitive to copies (day bounds, per-movie picks) skip that shuffle.
+    """
+    kept = conform_imdb(raw).select(*CLEAN_STAGE_COLUMNS).filter(is_complete("IMDB"))
+    return one_row_per_record(kept) if collapse_copies else kept
 
 
-def clean_tmdb(raw: DataFrame, genre_names: Column, crosswalk: DataFrame) -> DataFrame:
+def clean_tmdb(raw: DataFrame, genre_names: Column, crosswalk: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """Clean TMDB stage: conform, keep complete records, add the IMDb id.
 
     ``crosswalk`` has one row per TMDB id (``tmdb_id``, ``imdb_id``); a movie
     without a row keeps a null IMDb id.
     """
-    kept = one_row_per_record(conform_tmdb(raw, genre_names).filter(is_complete("TMDB")))
+    kept = conform_tmdb(raw, genre_names).filter(is_complete("TMDB"))
+    if collapse_copies:
+        kept = one_row_per_record(kept)
     return attach_imdb_id(kept, crosswalk).select(*CLEAN_STAGE_COLUMNS)
 
 

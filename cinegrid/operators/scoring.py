@@ -89,8 +89,13 @@ def score_tmdb(clean: DataFrame) -> DataFrame:
 
 
 def calibration_constants(scored_imdb: DataFrame) -> DataFrame:
-    """Per day with scored IMDb rows: ``imdb_records`` and ``k``, their exact mean score."""
-    return scored_imdb.groupBy("processed_date").agg(
+    """Per day with scored IMDb rows: ``imdb_records`` and ``k``, their exact mean score.
+
+    Copies of a record count once: the rows are first reduced to the narrow
+    (day, record, score) triples, whose distinct is a cheap hash aggregate.
+    """
+    records = scored_imdb.select("processed_date", "ingest_seq", "normalized_score").distinct()
+    return records.groupBy("processed_date").agg(
         F.count(F.lit(1)).alias("imdb_records"),
         exact_mean("normalized_score").alias("k"),
     )

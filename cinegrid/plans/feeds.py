@@ -51,24 +51,30 @@ class FeedInputs:
         return self.imdb.select(DAY).union(self.tmdb.select(DAY)).distinct()
 
 
-def clean_imdb_frame(inp: FeedInputs) -> DataFrame:
-    return conform.clean_imdb(inp.imdb)
+def clean_imdb_frame(inp: FeedInputs, collapse_copies: bool = True) -> DataFrame:
+    return conform.clean_imdb(inp.imdb, collapse_copies)
 
 
-def clean_tmdb_frame(inp: FeedInputs, legacy_ids: bool = False) -> DataFrame:
+def clean_tmdb_frame(inp: FeedInputs, legacy_ids: bool = False, collapse_copies: bool = True) -> DataFrame:
     raw = lookup.with_genre_names(inp.tmdb, inp.genre_codes)
     if not legacy_ids:
-        return conform.clean_tmdb(raw, F.col("genre_names"), lookup.latest_crosswalk(inp.id_links))
-    kept = conform.one_row_per_record(
-        conform.conform_tmdb(raw, F.col("genre_names")).filter(conform.is_complete("TMDB"))
-    )
+        return conform.clean_tmdb(raw, F.col("genre_names"), lookup.latest_crosswalk(inp.id_links), collapse_copies)
+    kept = conform.conform_tmdb(raw, F.col("genre_names")).filter(conform.is_complete("TMDB"))
+    if collapse_copies:
+        kept = conform.one_row_per_record(kept)
     joined = conform.attach_imdb_id(kept, lookup.legacy_crosswalk(inp.id_links))
     return joined.withColumn("imdb_movie_id", lookup.legacy_imdb_id("imdb_movie_id")).select(*CLEAN_STAGE.fieldNames())
 
 
 def merged_frame(inp: FeedInputs, legacy: bool = False) -> DataFrame:
-    scored_imdb = scoring.score_imdb(clean_imdb_frame(inp), legacy_weight=legacy)
-    scored_tmdb = scoring.score_tmdb(clean_tmdb_frame(inp, legacy_ids=legacy))
+    """The merged, calibrated catalog of the inputs' days.
+
+    Copies of a record are not collapsed first: day bounds are minima and
+    maxima, the merge keeps one row per key, and the calibration mean collapses
+    copies on its own narrow rows, so no shuffle of whole records is needed.
+    """
+    scored_imdb = scoring.score_imdb(clean_imdb_frame(inp, collapse_copies=False), legacy_weight=legacy)
+    scored_tmdb = scoring.score_tmdb(clean_tmdb_frame(inp, legacy_ids=legacy, collapse_copies=False))
     return merge.merge_feeds(scored_imdb, scored_tmdb, legacy_keys=legacy)
 
 
