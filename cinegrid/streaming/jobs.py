@@ -52,8 +52,13 @@ def _batch_writer(out: str, prepare):
     """A foreachBatch function writing ``prepare(batch)``'s tables under ``<table>/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in prepare(batch).items():
-            df.write.mode("overwrite").parquet(os.path.join(out, name, f"batch={batch_id}"))
+        # Several tables come from one batch: keep it in memory for their writes.
+        batch.persist()
+        try:
+            for name, df in prepare(batch).items():
+                df.write.mode("overwrite").parquet(os.path.join(out, name, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -162,3 +162,17 @@ def test_running_mean_is_weighted_by_movie(spark):
     ])
     got = [r["running_avg"] for r in rankings.running_avg_rating(cat).orderBy("release_year").collect()]
     assert got == [7.0, 6.0]
+
+
+def test_global_rank_splits_a_tied_group_and_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    rows = [(D0, f"m{i:04d}", 1.0) for i in range(600)] + [(D0, f"x{i}", float(i)) for i in range(50)]
+    rows += [(D0 + dt.timedelta(1), f"m{i:04d}", float(i % 7)) for i in range(300)]
+    df = spark.createDataFrame(rows, "processed_date date, movie_id string, s double")
+    order = [F.desc("s"), F.asc("movie_id")]
+    got = {(r[0], r[1]): r[2] for r in rankings.global_rank(df, "processed_date", order).select(
+        "processed_date", "movie_id", "rank").collect()}
+    w = Window.partitionBy("processed_date").orderBy(*order)
+    want = {(r[0], r[1]): r[2] for r in df.select("processed_date", "movie_id", F.row_number().over(w)).collect()}
+    assert got == want
