@@ -48,25 +48,30 @@ def landed_stream(
     return reader.parquet(folder)
 
 
-def _batch_writer(out: str, prepare):
-    """A foreachBatch function writing ``prepare(batch)``'s tables under ``<table>/batch=<id>``."""
+def _batch_writer(out: str, prepare, cache_batch: bool):
+    """A foreachBatch function writing ``prepare(batch)``'s tables under ``<table>/batch=<id>``.
+
+    ``cache_batch`` keeps a stateless batch in memory while several tables are
+    derived from it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Several tables come from one batch: keep it in memory for their writes.
-        batch.persist()
+        if cache_batch:
+            batch.persist()
         try:
             for name, df in prepare(batch).items():
                 df.write.mode("overwrite").parquet(os.path.join(out, name, f"batch={batch_id}"))
         finally:
-            batch.unpersist()
+            if cache_batch:
+                batch.unpersist()
 
     return write
 
 
-def _run(stream: DataFrame, out: str, prepare, mode: str = "append") -> None:
+def _run(stream: DataFrame, out: str, prepare, mode: str = "append", cache_batch: bool = False) -> None:
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(out, prepare))
+        .foreachBatch(_batch_writer(out, prepare, cache_batch))
         .option("checkpointLocation", os.path.join(out, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -117,7 +122,7 @@ def stream_ingest_responses(spark: SparkSession, source: str, out: str, pattern:
     (greatest requested_at, then response_id) are current, so a later
     response replaces a page's rows.  Restarting resumes from the checkpoint.
     """
-    _run(landed_stream(spark, source, RESPONSES, pattern), out, _ingest_batch)
+    _run(landed_stream(spark, source, RESPONSES, pattern), out, _ingest_batch, cache_batch=True)
     responses = _read_log(spark, out, "responses", USED_RESPONSES)
     latest = responses.groupBy("feed", DAY, "page").agg(
         F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id")
