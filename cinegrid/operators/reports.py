@@ -173,14 +173,14 @@ def vote_percentiles_by_source(enriched: DataFrame, percents: tuple[int, ...] =
 
     pXX is the value at 1-based position ceil(XX * n / 100) (integer
     arithmetic).  Rows are first reduced to one row per distinct vote count
-    with its multiplicity, so the running count sorts distinct values, not
-    rows; a count repeated by a third of the rows is one row here.
+    with its multiplicity (a count repeated by a third of the rows is one row);
+    the running count over those values is a distributed running sum, so no
+    day is sorted in one task.
     """
-    from pyspark.sql import Window
+    from cinegrid.operators.rankings import running_total
 
     values = enriched.groupBy(DAY, "source", "vote_count").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(DAY, "source").orderBy("vote_count").rowsBetween(Window.unboundedPreceding, 0)
-    cum = values.withColumn("_cum", F.sum("_c").over(w))
+    cum = running_total(values, [DAY, "source"], [F.asc("vote_count")], F.col("_c"), "_cum")
     sizes = enriched.groupBy(DAY, "source").agg(F.count(F.lit(1)).alias("_n"))
     joined = cum.join(F.broadcast(sizes), [DAY, "source"])
     aggs = []
