@@ -55,14 +55,24 @@ def title_lifespan(enriched: DataFrame) -> DataFrame:
 
 
 def _dimension_order() -> F.Column:
-    """Smaller is better: latest day, then highest score (nulls last), most votes, least title."""
-    score = F.col("normalized_score")
+    """Smaller is better: latest day, then highest score, most votes, least title.
+
+    Missing values rank last.  Rows still tied are ordered by the higher
+    rating and then the least language, so the pick never depends on the
+    order rows arrive in.
+    """
+    score, rating = F.col("normalized_score"), F.col("rating")
     return F.struct(
         (-F.unix_date(F.col("last_seen"))).alias("d"),
         score.isNull().alias("n"),
         (-score).alias("s"),
         (-F.col("vote_count").cast("bigint")).alias("v"),
+        F.col("title").isNull().alias("tn"),
         F.col("title").alias("t"),
+        rating.isNull().alias("rn"),
+        (-rating).alias("r"),
+        F.col("language").isNull().alias("ln"),
+        F.col("language").alias("l"),
     )
 
 
@@ -96,12 +106,17 @@ def attribute_versions(enriched: DataFrame) -> DataFrame:
     One row per movie and day is chosen first (greatest score, then least
     title); the windows then run per movie over at most one row per day.
     """
-    daily = enriched.groupBy("movie_id", DAY).agg(
-        F.min_by(
-            F.struct(*TRACKED),
-            F.struct(F.col("normalized_score").isNull(), -F.col("normalized_score"), F.col("title")),
-        ).alias("r")
-    ).select("movie_id", DAY, *[F.col(f"r.{c}").alias(c) for c in TRACKED])
+    score = F.col("normalized_score")
+    # Greatest score, then least title (missing values last); rows still tied
+    # take the most votes, the longest genre list, then the least language and date.
+    order = F.struct(
+        score.isNull(), -score, F.col("title").isNull(), F.col("title"), -F.col("vote_count").cast("bigint"),
+        -F.size("genres"), F.col("language").isNull(), F.col("language"),
+        F.col("release_date").isNull(), F.col("release_date"),
+    )
+    daily = enriched.groupBy("movie_id", DAY).agg(F.min_by(F.struct(*TRACKED), order).alias("r")).select(
+        "movie_id", DAY, *[F.col(f"r.{c}").alias(c) for c in TRACKED]
+    )
     daily = daily.withColumn("genres", genres_to_list_text("genres"))
     w = Window.partitionBy("movie_id").orderBy(DAY)
     changed = F.lit(False)

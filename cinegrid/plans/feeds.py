@@ -160,8 +160,16 @@ def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored_csv(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
-    sinks.write_csv_by_day(df, out)
-    return sinks.read_csv_by_day(spark, out, SCORED_STAGE).select(*SCORED_STAGE_COLUMNS)
+    """Write a scored stage as Parquet and as headed CSV; return the Parquet stage.
+
+    CSV cannot tell an empty text from a missing one, so the typed Parquet
+    copy is what later steps read.
+    """
+    staged = os.path.join(out, "parquet")
+    sinks.write_parquet_by_day(df, staged)
+    back = sinks.read_parquet_by_day(spark, staged, SCORED_STAGE)
+    sinks.write_csv_by_day(back, os.path.join(out, "csv"))
+    return back.select(*SCORED_STAGE_COLUMNS)
 
 
 def score_imdb_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -201,8 +209,12 @@ def calibration_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merged_csv(spark: SparkSession, merged: DataFrame, out: str) -> DataFrame:
-    sinks.write_csv_by_day(merged, os.path.join(out, "catalog"))
-    return sinks.read_csv_by_day(spark, os.path.join(out, "catalog"), CATALOG).select(*CATALOG_COLUMNS)
+    """Write the merged catalog as Parquet and as headed CSV; return the Parquet copy."""
+    staged = os.path.join(out, "catalog")
+    sinks.write_parquet_by_day(merged, staged)
+    back = sinks.read_parquet_by_day(spark, staged, CATALOG)
+    sinks.write_csv_by_day(back, os.path.join(out, "catalog_csv"))
+    return back.select(*CATALOG_COLUMNS)
 
 
 def merge_daily_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

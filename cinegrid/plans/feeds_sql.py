@@ -277,3 +277,65 @@ ORACLES = {
     "feed_overlap_by_day": FEED_OVERLAP_BY_DAY_SQL,
     "hot_title_report": HOT_TITLE_REPORT_SQL,
 }
+
+# Legacy crosswalk: the latest successful answer, 'None' when it was null,
+# trimmed text otherwise; movies without a successful lookup get '' at the join.
+_LEGACY_CROSSWALK = f"""
+SELECT tmdb_id, CASE WHEN raw IS NULL THEN 'None' ELSE {_trim('raw')} END AS imdb_id
+FROM (SELECT tmdb_id, arg_max({{'v': imdb_id}}, (looked_up_at, lookup_id)).v AS raw
+      FROM id_links WHERE status = 200 GROUP BY tmdb_id)
+"""
+
+_LEGACY_TMDB_SCORED = SCORE_TMDB_FEED_SQL.replace(_CROSSWALK, _LEGACY_CROSSWALK).replace(
+    "x.imdb_id AS imdb_movie_id", "coalesce(x.imdb_id, '') AS imdb_movie_id"
+)
+
+MERGE_DAILY_FEEDS_LEGACY_SQL = _merge_sql(SCORE_IMDB_LEGACY_WEIGHT_SQL, _LEGACY_TMDB_SCORED)
+
+_IMDB_FIELDS = (
+    '{"id": "VARCHAR", "primaryTitle": "VARCHAR", "type": "VARCHAR", "isAdult": "BOOLEAN", '
+    '"releaseDate": "VARCHAR", "spokenLanguages": ["VARCHAR"], "genres": ["VARCHAR"], '
+    '"averageRating": "DOUBLE", "numVotes": "INTEGER", "metascore": "INTEGER", "runtimeMinutes": "INTEGER"}'
+)
+_TMDB_FIELDS = (
+    '{"id": "BIGINT", "title": "VARCHAR", "media_type": "VARCHAR", "adult": "BOOLEAN", '
+    '"release_date": "VARCHAR", "original_language": "VARCHAR", "genre_ids": ["INTEGER"], '
+    '"vote_average": "DOUBLE", "vote_count": "INTEGER", "popularity": "DOUBLE"}'
+)
+
+
+def _ingest_sql(feed: str) -> str:
+    """Latest usable response per day and page, one row per list element."""
+    if feed == "IMDB":
+        usable = "json_valid(body) AND json_type(body) = 'ARRAY'"
+        listing = "body"
+        shape = _IMDB_FIELDS
+        fields = ["id", "primaryTitle", "type", "isAdult", "releaseDate", "spokenLanguages", "genres",
+                  "averageRating", "numVotes", "metascore", "runtimeMinutes"]
+    else:
+        usable = "json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'"
+        listing = "json_extract(body, '$.results')"
+        shape = _TMDB_FIELDS
+        fields = ["id", "title", "media_type", "adult", "release_date", "original_language", "genre_ids",
+                  "vote_average", "vote_count", "popularity"]
+    cols = ", ".join(f"r.{f} AS {f}" for f in fields)
+    return f"""
+WITH u AS (SELECT * FROM feed_responses WHERE feed = '{feed}' AND status = 200 AND body IS NOT NULL AND {usable}),
+w AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY processed_date, page
+                                                 ORDER BY requested_at DESC, response_id DESC) = 1),
+e AS (SELECT processed_date, page, response_id, unnest(from_json({listing}, '[{shape}]')) AS r,
+             unnest(range(CAST(json_array_length({listing}) AS BIGINT))) AS pos FROM w)
+SELECT processed_date, page, CAST(pos AS INTEGER) AS position, response_id, {cols} FROM e
+"""
+
+
+INGEST_IMDB_RESPONSES_SQL = _ingest_sql("IMDB")
+INGEST_TMDB_RESPONSES_SQL = _ingest_sql("TMDB")
+
+ORACLES.update(
+    {
+        "merge_daily_feeds_legacy": MERGE_DAILY_FEEDS_LEGACY_SQL,
+        "ingest_imdb_responses": INGEST_IMDB_RESPONSES_SQL,
+        "ingest_tmdb_responses": INGEST_TMDB_RESPONSES_SQL,
+    }
+)

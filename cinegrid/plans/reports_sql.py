@@ -266,3 +266,51 @@ ORACLES = {
     "title_rank_movement": TITLE_RANK_MOVEMENT_SQL,
     "score_drift_by_source": SCORE_DRIFT_BY_SOURCE_SQL,
 }
+
+_DIMENSION_PICK = f"""
+SELECT movie_id,
+       arg_min({{'source': source, 'title': title, 'language': language, 'genres': genres, 'rating': rating,
+                 'vote_count': vote_count, 'normalized_score': normalized_score}},
+               (-epoch(processed_date), normalized_score IS NULL, -coalesce(normalized_score, 0), -vote_count,
+                title IS NULL, coalesce(title, ''), rating IS NULL, -coalesce(rating, 0),
+                language IS NULL, coalesce(language, ''))) AS b,
+       min(processed_date) AS first_seen, max(processed_date) AS last_seen
+FROM {_E} GROUP BY movie_id
+"""
+
+UPSERT_TITLE_DIMENSION_SQL = f"""
+SELECT movie_id, b.source, b.title, b.language, b.genres, b.rating, b.vote_count, b.normalized_score,
+       first_seen, last_seen FROM ({_DIMENSION_PICK})
+"""
+
+# Genre names printed as list text; a name with a single quote takes double quotes.
+_LIST_TEXT = (
+    "'[' || array_to_string(list_transform(r.genres, lambda g: CASE WHEN contains(g, chr(39)) "
+    "AND NOT contains(g, chr(34)) THEN chr(34) || g || chr(34) ELSE chr(39) || g || chr(39) END), ', ') || ']'"
+)
+
+TITLE_ATTRIBUTE_HISTORY_SQL = f"""
+WITH d AS (SELECT movie_id, processed_date,
+             arg_min({{'title': title, 'language': language, 'release_date': release_date, 'genres': genres}},
+                     (normalized_score IS NULL, -coalesce(normalized_score, 0), title IS NULL, coalesce(title, ''),
+                      -vote_count, -len(genres), language IS NULL, coalesce(language, ''),
+                      release_date IS NULL, coalesce(release_date, DATE '1970-01-01'))) AS r
+      FROM {_E} GROUP BY movie_id, processed_date),
+f AS (SELECT movie_id, processed_date, r.title, r.language, r.release_date, {_LIST_TEXT} AS genres FROM d),
+c AS (SELECT *, lag(processed_date) OVER w IS NULL
+                OR title IS DISTINCT FROM lag(title) OVER w OR language IS DISTINCT FROM lag(language) OVER w
+                OR release_date IS DISTINCT FROM lag(release_date) OVER w OR genres IS DISTINCT FROM lag(genres) OVER w
+                AS start
+      FROM f WINDOW w AS (PARTITION BY movie_id ORDER BY processed_date)),
+v AS (SELECT movie_id, processed_date AS valid_from, title, language, release_date, genres FROM c WHERE start)
+SELECT movie_id, valid_from, CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to,
+       title, language, release_date, genres, lead(valid_from) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY movie_id ORDER BY valid_from)
+"""
+
+ORACLES.update(
+    {
+        "upsert_title_dimension": UPSERT_TITLE_DIMENSION_SQL,
+        "title_attribute_history": TITLE_ATTRIBUTE_HISTORY_SQL,
+    }
+)

@@ -62,3 +62,52 @@ def test_latest_usable_response_per_page(spark):
     got = sorted((r["page"], r["position"], r["id"], r["primaryTitle"]) for r in imdb.records.collect())
     assert got == [(2, 0, "tt2", None), (2, 1, "tt3", " x ")]
     assert [r["response_id"] for r in imdb.quarantine.collect()] == [6]
+
+
+def test_literal_records_of_whole_table_equal_direct_evaluation(spark):
+    """Every landed line of the odd table, parsed by Spark, against Python's own literal evaluation."""
+    import ast
+    import os
+
+    import compare
+    from cinegrid.plans import feeds
+
+    root = compare.data_root("odd")
+    got = {r["line_id"]: r for r in feeds.read_literal_records(spark, root).collect()}
+    con = compare.duck(root)
+    want = {}
+    for line_id, line in con.execute("SELECT line_id, line FROM feed_lines").fetchall():
+        text = line.strip()
+        if not text:
+            continue
+        try:
+            value = ast.literal_eval(text)
+        except Exception:
+            continue
+        if isinstance(value, dict):
+            want[line_id] = value
+    assert set(got) == set(want)
+    for line_id, value in want.items():
+        row = got[line_id]
+        title = value.get("title")
+        assert row["title"] == (title if isinstance(title, str) else None)
+        ident = value.get("id")
+        assert row["id"] == (ident if isinstance(ident, str) else str(ident) if type(ident) is int else None)
+        genres = value.get("genre_ids")
+        assert row["genre_ids"] == (genres if isinstance(genres, list) else None)
+    assert os.path.exists(root)
+
+
+def test_headed_csv_round_trip_of_awkward_text(spark, scratch):
+    from cinegrid.schemas import CATALOG
+    from cinegrid.sources import sinks
+
+    # Made-up titles with quotes, commas, a no-break space, line breaks and literal words.
+    titles = ['He said "hi", then left', "Nobody's True North", "None", "True Lies", "a\xa0b", "two\nlines"]
+    rows = [(D0, "TMDB", str(i), t, "movie", False, D0, "en", ["Drama", "Children's"], 7.0, 5, None, 1.5, None,
+             None, 54.12) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(rows, CATALOG)
+    sinks.write_csv_by_day(df, scratch)
+    back = sorted(sinks.read_csv_by_day(spark, scratch, CATALOG).collect(), key=lambda r: int(r["movie_id"]))
+    assert [r["title"] for r in back] == titles
+    assert all(r["genres"] == ["Drama", "Children's"] for r in back)
