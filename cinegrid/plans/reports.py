@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinegrid.operators import approx, graph, quality, rankings, reports
 from cinegrid.operators.enrich import enriched_catalog
@@ -100,5 +99,3 @@ def approx_top_trending(spark: SparkSession, root: str) -> DataFrame:
 def sample_titles_by_language(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return approx.sample_by_stratum(tables.tmdb_titles(spark, root), seed=seed)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
