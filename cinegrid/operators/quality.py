@@ -95,3 +95,27 @@ def feed_overlap_by_day(clean_imdb: DataFrame, clean_tmdb: DataFrame) -> DataFra
         F.count_if((F.col("_i") == 0) & (F.col("_t") == 1)).alias("tmdb_only"),
         F.count_if((F.col("_i") == 1) & (F.col("_t") == 1)).alias("both"),
     )
+
+
+def genre_code_drift(tmdb_raw: DataFrame, genre_codes: DataFrame) -> DataFrame:
+    """Per day, each genre code missing from the code table and the records listing it.
+
+    Unknown codes are dropped by the genre mapping; this report surfaces them
+    (a new code in the feed shows up here the day it appears).  The code table
+    is a fixed dimension joined by broadcast after the per-day aggregation.
+    """
+    records = tmdb_raw.select(DAY, "ingest_seq", "genre_ids").distinct()
+    listed = records.select(DAY, "ingest_seq", F.explode(F.array_distinct("genre_ids")).alias("genre_id"))
+    per_code = listed.filter(F.col("genre_id").isNotNull()).groupBy(DAY, "genre_id").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    known = genre_codes.select("genre_id")
+    return per_code.join(F.broadcast(known), "genre_id", "left_anti").select(DAY, "genre_id", "records")
+
+
+def lookup_coverage_by_day(clean_tmdb: DataFrame) -> DataFrame:
+    """Per day: clean TMDB records, those resolved to an IMDb id, and their share."""
+    return clean_tmdb.groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("imdb_movie_id").alias("resolved"),
+    ).withColumn("share", F.col("resolved") / F.col("records"))

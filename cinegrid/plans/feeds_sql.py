@@ -339,3 +339,18 @@ ORACLES.update(
         "ingest_tmdb_responses": INGEST_TMDB_RESPONSES_SQL,
     }
 )
+
+GENRE_CODE_DRIFT_SQL = """
+SELECT processed_date, genre_id, count(*) AS records FROM (
+  SELECT DISTINCT processed_date, ingest_seq, unnest(list_distinct(genre_ids)) AS genre_id
+  FROM (SELECT DISTINCT ON (ingest_seq) * FROM tmdb_titles))
+WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT genre_id FROM genre_codes)
+GROUP BY ALL
+"""
+
+LOOKUP_COVERAGE_BY_DAY_SQL = f"""
+SELECT processed_date, count(*) AS records, count(imdb_movie_id) AS resolved, count(imdb_movie_id) / count(*) AS share
+FROM ({CLEAN_TMDB_FEED_SQL}) GROUP BY ALL
+"""
+
+ORACLES.update({"genre_code_drift": GENRE_CODE_DRIFT_SQL, "lookup_coverage_by_day": LOOKUP_COVERAGE_BY_DAY_SQL})

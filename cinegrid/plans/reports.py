@@ -99,3 +99,13 @@ def approx_top_trending(spark: SparkSession, root: str) -> DataFrame:
 def sample_titles_by_language(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return approx.sample_by_stratum(tables.tmdb_titles(spark, root), seed=seed)
 
+
+
+def genre_code_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown TMDB genre codes per day with the records listing them."""
+    return quality.genre_code_drift(tables.tmdb_titles(spark, root), tables.genre_codes(spark, root))
+
+
+def lookup_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's clean TMDB records that resolved to an IMDb id."""
+    return quality.lookup_coverage_by_day(clean_tmdb_frame(FeedInputs.load(spark, root)))
