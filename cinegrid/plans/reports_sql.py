@@ -153,7 +153,8 @@ SELECT * FROM (SELECT processed_date, genre, source, movie_id, rating,
 
 TOP_POPULAR_SQL = f"""
 SELECT * FROM (SELECT processed_date,
-  CAST(row_number() OVER (PARTITION BY processed_date ORDER BY normalized_score DESC, source, movie_id) AS INTEGER)
+  CAST(row_number() OVER (PARTITION BY processed_date
+                           ORDER BY normalized_score DESC, source, movie_id, title NULLS LAST) AS INTEGER)
     AS position, source, movie_id, title, normalized_score
   FROM {_E} WHERE normalized_score IS NOT NULL) WHERE position <= 10
 """
