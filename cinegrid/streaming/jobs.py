@@ -17,6 +17,7 @@ from cinegrid.sources.responses import ingest_responses, usable_responses
 DAY = "processed_date"
 # Records count for their day while landing before 00:00 UTC this many days later.
 LATENESS_DAYS = 3
+MICROS_PER_DAY = 86_400_000_000
 TRENDING_TOP = 3
 
 RESPONSES = struct(
@@ -138,13 +139,17 @@ def stream_ingest_responses(spark: SparkSession, source: str, out: str, pattern:
 COUNT_INCREMENTS = struct("feed string, processed_date date, records bigint, movies bigint")
 
 
+def _utc_midnight(days_after: int = 0) -> F.Column:
+    """00:00 UTC of ``processed_date`` plus some days, whatever the session time zone."""
+    return F.timestamp_micros((F.unix_date(DAY).cast("bigint") + days_after) * F.lit(MICROS_PER_DAY))
+
+
 def _day_events(stream: DataFrame, feed: str) -> DataFrame:
     movie = unicode_trim("id") if feed == "IMDB" else F.col("id").cast("string")
-    deadline = F.date_add(DAY, LATENESS_DAYS).cast("timestamp")
     return stream.select(
         F.lit(feed).alias("feed"), DAY, "ingest_seq", movie.alias("movie_id"), "landed_at",
-        F.col(DAY).cast("timestamp").alias("day_ts"),
-    ).filter(F.col("landed_at") < deadline)
+        _utc_midnight().alias("day_ts"),
+    ).filter(F.col("landed_at") < _utc_midnight(LATENESS_DAYS))
 
 
 def stream_daily_feed_counts(

@@ -15,7 +15,8 @@ WITH r AS (
   SELECT 'IMDB' AS feed, processed_date, ingest_seq, {_trim('id')} AS movie_id, landed_at FROM imdb_titles
   UNION ALL SELECT 'TMDB', processed_date, ingest_seq, CAST(id AS VARCHAR), landed_at FROM tmdb_titles)
 SELECT feed, processed_date, count(DISTINCT ingest_seq) AS records, count(DISTINCT movie_id) AS movies
-FROM r WHERE landed_at < CAST(processed_date + INTERVAL 3 DAY AS TIMESTAMPTZ) GROUP BY ALL
+FROM r WHERE epoch_us(landed_at) < (date_diff('day', DATE '1970-01-01', processed_date) + 3) * 86400000000
+GROUP BY ALL
 """
 
 STREAM_TITLE_UPSERT_SQL = f"""
@@ -27,7 +28,7 @@ SELECT id, {_trim('b.title')} AS title, b.vote_count, b.popularity, b.processed_
 
 STREAM_HOURLY_TRENDING_SQL = """
 WITH r AS (SELECT DISTINCT ON (ingest_seq) * FROM tmdb_titles),
-c AS (SELECT CAST(time_bucket(INTERVAL 1 HOUR, landed_at) AS TIMESTAMP) AS window_start, id, count(*) AS appearances
+c AS (SELECT make_timestamp(epoch_us(landed_at) // 3600000000 * 3600000000) AS window_start, id, count(*) AS appearances
       FROM r GROUP BY ALL)
 SELECT window_start, CAST(position AS INTEGER) AS position, id, appearances FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY appearances DESC, id) AS position FROM c)
