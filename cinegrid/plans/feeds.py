@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cinegrid.operators import conform, lookup, merge, scoring
 from cinegrid.operators.enrich import catalog_extract, enrich
-from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED, EXTRACT, GATE, SCORED_STAGE_COLUMNS, struct
+from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, EXTRACT, GATE, SCORED_STAGE_COLUMNS, struct
 from cinegrid.session import work_folder
 from cinegrid.sources import sinks, tables
 from cinegrid.sources.literal_lines import parse_stage, split_parsed
@@ -258,38 +258,43 @@ def run_daily(spark: SparkSession, root: str, out: str, days: Column | None = No
 
     Under ``out`` it writes, each partitioned by day and replacing only the
     days it runs: the merged catalog (before the gate), the gate, the history
-    (passing days, genres as list text), the enriched catalog and its BI
-    extract; then it republishes the latest snapshot.  Every write is a cut in
-    the lineage, so a lost executor never recomputes earlier stages.  Returns
-    the enriched rows of the days run.
+    (passing days, genres as list text) and the BI extract; then it
+    republishes the latest snapshot.  The merged stage is the one lineage cut:
+    the gate, the history and the extract all read it back instead of
+    recomputing the merge.  Returns the enriched rows of the days run.
     """
     from cinegrid.plans.history import publish_latest
 
     inp = FeedInputs.load(spark, root, days)
-    merged_path = os.path.join(out, "merged")
-    sinks.write_parquet_by_day(merged_frame(inp), merged_path)
-    merged = sinks.read_parquet_by_day(spark, merged_path, CATALOG)
-    if days is not None:
-        merged = merged.filter(days)
-    gate_path = os.path.join(out, "gate")
-    sinks.write_parquet_by_day(merge.row_count_gate(merged, inp.days()), gate_path)
-    gate = sinks.read_parquet_by_day(spark, gate_path, GATE)
-    if days is not None:
-        gate = gate.filter(days)
-    alert_failing_days(gate)
-    passing = merge.passing_rows(merged, gate)
+    sinks.write_parquet_by_day(merged_frame(inp), os.path.join(out, "merged"))
+    sinks.write_parquet_by_day(
+        merge.row_count_gate(stage_merged(spark, out, days), inp.days()), os.path.join(out, "gate")
+    )
+    alert_failing_days(stage_gate(spark, out, days))
+    passing = stage_passing(spark, out, days)
     sinks.write_parquet_by_day(
         passing.withColumn("genres", sinks.genres_to_list_text("genres")), os.path.join(out, "history")
     )
-    enriched_path = os.path.join(out, "enriched")
-    sinks.write_parquet_by_day(enrich(passing), enriched_path)
-    enriched = sinks.read_parquet_by_day(spark, enriched_path, ENRICHED)
-    if days is not None:
-        enriched = enriched.filter(days)
-    sinks.write_parquet_by_day(catalog_extract(enriched), os.path.join(out, "extract"))
-    all_extract = sinks.read_parquet_by_day(spark, os.path.join(out, "extract"), EXTRACT)
-    publish_latest(all_extract, os.path.join(out, "latest"))
-    return enriched
+    sinks.write_parquet_by_day(catalog_extract(enrich(passing)), os.path.join(out, "extract"))
+    publish_latest(sinks.read_parquet_by_day(spark, os.path.join(out, "extract"), EXTRACT), os.path.join(out, "latest"))
+    return enrich(passing).select(*ENRICHED_COLUMNS)
+
+
+def stage_merged(spark: SparkSession, out: str, days: Column | None = None) -> DataFrame:
+    """The written merged stage of a daily run, optionally for some days."""
+    merged = sinks.read_parquet_by_day(spark, os.path.join(out, "merged"), CATALOG)
+    return merged if days is None else merged.filter(days)
+
+
+def stage_gate(spark: SparkSession, out: str, days: Column | None = None) -> DataFrame:
+    """The written gate of a daily run, optionally for some days."""
+    gate = sinks.read_parquet_by_day(spark, os.path.join(out, "gate"), GATE)
+    return gate if days is None else gate.filter(days)
+
+
+def stage_passing(spark: SparkSession, out: str, days: Column | None = None) -> DataFrame:
+    """Merged rows of a daily run's days that passed the gate."""
+    return merge.passing_rows(stage_merged(spark, out, days), stage_gate(spark, out, days))
 
 
 def daily_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ from cinegrid.operators import history as hist_ops
 from cinegrid.operators import merge
 from cinegrid.operators.enrich import catalog_extract, enriched_catalog
 from cinegrid.operators.quality import check_required_columns as required_nulls
-from cinegrid.plans.feeds import FeedInputs, merged_frame, run_daily
+from cinegrid.operators.enrich import enrich
+from cinegrid.plans.feeds import FeedInputs, merged_frame, run_daily, stage_passing
 from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED, ENRICHED_COLUMNS, HISTORY
 from cinegrid.session import work_folder
 from cinegrid.sources import sinks, tables
@@ -187,7 +188,8 @@ def backfill_catalog_range(
     Finished days are recorded in ``out/progress`` after their partitions are
     written; a restart skips them and reruns the rest, whose partitions are
     replaced, never appended.  Days run in chunks of ``chunk_days`` landed
-    days, each chunk one distributed job.  Returns the range's enriched rows.
+    days, each chunk one distributed job.  Returns the range's enriched rows,
+    read from the written merged stage and gate.
     """
     out = out or work_folder(spark, "backfill")
     progress = os.path.join(out, "progress")
@@ -200,10 +202,9 @@ def backfill_catalog_range(
         chunk = todo[i : i + chunk_days]
         run_daily(spark, root, out, F.col(DAY).isin(*chunk))
         spark.createDataFrame([(d,) for d in chunk], f"{DAY} date").write.mode("append").parquet(progress)
-    enriched_path = os.path.join(out, "enriched")
-    if not _exists(spark, enriched_path):
+    if not _exists(spark, os.path.join(out, "gate")):
         return spark.createDataFrame([], ENRICHED)
-    return sinks.read_parquet_by_day(spark, enriched_path, ENRICHED).filter(rng)
+    return enrich(stage_passing(spark, out, rng)).select(*ENRICHED_COLUMNS)
 
 
 # ------------------------------------------------------------ movie views
