@@ -99,15 +99,14 @@ def upsert_dimension(dimension: DataFrame | None, day_rows: DataFrame) -> DataFr
     return merged.select("movie_id", *[F.col(f"best.{c}").alias(c) for c in value_cols], "first_seen", "last_seen")
 
 
-def attribute_versions(enriched: DataFrame) -> DataFrame:
-    """Validity-dated versions of each movie's title, language, release date and genres.
+def daily_attributes(enriched: DataFrame) -> DataFrame:
+    """One row per movie and day with the tracked attributes (genres as list text).
 
-    One row per movie and day is chosen first (greatest score, then least
-    title); the windows then run per movie over at most one row per day.
+    Several rows on a day: greatest score, then least title (missing values
+    last); rows still tied take the most votes, the longest genre list, then
+    the least language and release date.
     """
     score = F.col("normalized_score")
-    # Greatest score, then least title (missing values last); rows still tied
-    # take the most votes, the longest genre list, then the least language and date.
     order = F.struct(
         score.isNull(), -score, F.col("title").isNull(), F.col("title"), -F.col("vote_count").cast("bigint"),
         -F.size("genres"), F.col("language").isNull(), F.col("language"),
@@ -116,23 +115,58 @@ def attribute_versions(enriched: DataFrame) -> DataFrame:
     daily = enriched.groupBy("movie_id", DAY).agg(F.min_by(F.struct(*TRACKED), order).alias("r")).select(
         "movie_id", DAY, *[F.col(f"r.{c}").alias(c) for c in TRACKED]
     )
-    daily = daily.withColumn("genres", genres_to_list_text("genres"))
-    w = Window.partitionBy("movie_id").orderBy(DAY)
-    changed = F.lit(False)
+    return daily.withColumn("genres", genres_to_list_text("genres"))
+
+
+def _changed(w) -> F.Column:
+    changed = F.lag(DAY).over(w).isNull()
     for c in TRACKED:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.lag(DAY).over(w).isNull()
-    flagged = daily.withColumn("_start", F.when(first | changed, 1).otherwise(0))
-    versioned = flagged.withColumn("_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = versioned.filter(F.col("_start") == 1).select(
-        "movie_id", F.col(DAY).alias("valid_from"), *TRACKED
-    )
+    return changed
+
+
+def _close(versions: DataFrame) -> DataFrame:
+    """valid_to and is_current from each movie's next version (one row per version)."""
     wv = Window.partitionBy("movie_id").orderBy("valid_from")
     nxt = F.lead("valid_from").over(wv)
     return versions.select(
-        "movie_id",
-        "valid_from",
-        F.date_sub(nxt, 1).alias("valid_to"),
-        *TRACKED,
-        nxt.isNull().alias("is_current"),
+        "movie_id", "valid_from", F.date_sub(nxt, 1).alias("valid_to"), *TRACKED, nxt.isNull().alias("is_current")
     )
+
+
+def attribute_versions(enriched: DataFrame) -> DataFrame:
+    """Validity-dated versions of each movie's title, language, release date and genres, in one pass.
+
+    The windows run per movie over at most one row per day.
+    """
+    daily = daily_attributes(enriched)
+    w = Window.partitionBy("movie_id").orderBy(DAY)
+    flagged = daily.withColumn("_start", _changed(w))
+    starts = flagged.filter("_start").select("movie_id", F.col(DAY).alias("valid_from"), *TRACKED)
+    return _close(starts)
+
+
+def merge_attribute_versions(versions: DataFrame | None, daily: DataFrame) -> DataFrame:
+    """Merge a batch of later days (``daily_attributes`` rows) into the version table.
+
+    Each movie's current version stands for its previous appearance: a batch
+    day that repeats it continues it, a day that differs closes it (valid_to
+    becomes the day before) and opens a new version.  Days must come after
+    the ones already merged.
+    """
+    batch = daily.select("movie_id", DAY, *TRACKED, F.lit(False).alias("_old"))
+    if versions is not None:
+        current = versions.filter("is_current").select(
+            "movie_id", F.col("valid_from").alias(DAY), *TRACKED, F.lit(True).alias("_old")
+        )
+        batch = current.unionByName(batch)
+    w = Window.partitionBy("movie_id").orderBy(DAY, F.desc("_old"))
+    flagged = batch.withColumn("_start", _changed(w) & ~F.col("_old"))
+    starts = flagged.filter("_start").select("movie_id", F.col(DAY).alias("valid_from"), *TRACKED)
+    if versions is None:
+        return _close(starts)
+    # Versions of movies that gained a version are re-dated together with the new ones.
+    touched = starts.select("movie_id").distinct()
+    kept = versions.join(touched, "movie_id", "left_anti")
+    reopened = versions.join(touched, "movie_id", "left_semi").select("movie_id", "valid_from", *TRACKED)
+    return kept.unionByName(_close(reopened.unionByName(starts)))

@@ -248,7 +248,26 @@ def upsert_title_dimension(spark: SparkSession, root: str, out: str | None = Non
 
 
 def title_attribute_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Validity-dated versions of each movie's descriptive attributes, written as a table."""
+    """Validity-dated versions of each movie's descriptive attributes.
+
+    The catalog's days are merged into the version table a month at a time,
+    in date order; each merge closes the versions it replaces and writes a new
+    table version to the shared folder.
+    """
     out = out or work_folder(spark, "attribute_history")
-    hist_ops.attribute_versions(_catalog(spark, root)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    daily = hist_ops.daily_attributes(_catalog(spark, root)).withColumn(
+        "_batch", F.date_trunc(DIMENSION_BATCH, F.col(DAY)).cast("date")
+    )
+    staged = os.path.join(out, "staged")
+    daily.write.mode("overwrite").partitionBy("_batch").parquet(staged)
+    staged_rows = spark.read.parquet(staged)
+    batches = sorted(r["_batch"] for r in staged_rows.select("_batch").distinct().collect())
+    versions = None
+    for n, batch in enumerate(batches):
+        rows = staged_rows.filter(F.col("_batch") == F.lit(batch)).drop("_batch")
+        path = os.path.join(out, f"v{n:05d}")
+        hist_ops.merge_attribute_versions(versions, rows).write.mode("overwrite").parquet(path)
+        versions = spark.read.parquet(path)
+    if versions is None:
+        return hist_ops.attribute_versions(_catalog(spark, root))
+    return versions.select("movie_id", "valid_from", "valid_to", *hist_ops.TRACKED, "is_current")
