@@ -46,7 +46,7 @@ def approx_distinct_titles_per_day(imdb_raw: DataFrame, tmdb_raw: DataFrame) ->
 
 def approx_vote_quantiles(imdb_raw: DataFrame, tmdb_raw: DataFrame) -> DataFrame:
     """Sketch quantiles of vote counts per feed and day over distinct records."""
-    records = _feeds(imdb_raw, tmdb_raw).dropDuplicates(["feed", "ingest_seq"]).filter(F.col("votes").isNotNull())
+    records = _feeds(imdb_raw, tmdb_raw).distinct().filter(F.col("votes").isNotNull())
     q = F.percentile_approx("votes", list(QUANTILES), QUANTILE_ACCURACY)
     return records.groupBy("feed", DAY).agg(q.alias("_q")).select(
         "feed", DAY, *[F.col("_q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
@@ -55,7 +55,7 @@ def approx_vote_quantiles(imdb_raw: DataFrame, tmdb_raw: DataFrame) -> DataFrame
 
 def top_trending(tmdb_raw: DataFrame, n: int = TRENDING_N) -> DataFrame:
     """The ``n`` most frequent TMDB movies per day by distinct records, ties by id."""
-    records = tmdb_raw.select(DAY, "ingest_seq", "id").dropDuplicates(["ingest_seq"])
+    records = tmdb_raw.select(DAY, "ingest_seq", "id").distinct()
     counts = records.groupBy(DAY, "id").agg(F.count(F.lit(1)).alias("appearances"))
     w = Window.partitionBy(DAY).orderBy(F.desc("appearances"), "id")
     return (
@@ -79,7 +79,7 @@ def sample_by_stratum(
     The draw hashes the seed with ``ingest_seq``, so equal seeds give equal
     samples however the data is partitioned.
     """
-    records = tmdb_raw.select("ingest_seq", DAY, "id", stratum).dropDuplicates(["ingest_seq"])
+    records = tmdb_raw.select("ingest_seq", DAY, "id", stratum).distinct()
     drawn = records.withColumn("_keep", seeded_uniform(seed, "ingest_seq") < fraction)
     kept = drawn.filter("_keep").drop("_keep")
     per_stratum = drawn.groupBy(stratum).agg(

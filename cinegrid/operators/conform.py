@@ -175,4 +175,4 @@ def quarantine_records(imdb_raw: DataFrame, tmdb_raw: DataFrame, genre_names: Co
 
     imdb = failed(conform_imdb(imdb_raw), "IMDB")
     tmdb = failed(conform_tmdb(tmdb_raw, genre_names), "TMDB")
-    return imdb.unionByName(tmdb).dropDuplicates(["feed", "ingest_seq"])
+    return imdb.unionByName(tmdb).distinct()

@@ -133,7 +133,7 @@ def map_genres_by_join(df: DataFrame, key: str, codes: str, genre_codes: DataFra
 
 def map_genre_codes_table(tmdb_raw: DataFrame, genre_codes: DataFrame) -> DataFrame:
     """One row per TMDB record: ``ingest_seq, genres, unknown_codes``."""
-    records = tmdb_raw.select("ingest_seq", "genre_ids").dropDuplicates(["ingest_seq"])
+    records = tmdb_raw.select("ingest_seq", "genre_ids").distinct()
     m = genre_map(genre_codes)
     if m is not None:
         return records.select(
@@ -158,7 +158,7 @@ def with_genre_names(tmdb_raw: DataFrame, genre_codes: DataFrame) -> DataFrame:
     m = genre_map(genre_codes)
     if m is not None:
         return tmdb_raw.withColumn("genre_names", map_genre_codes("genre_ids", m))
-    records = tmdb_raw.select("ingest_seq", "genre_ids").dropDuplicates(["ingest_seq"])
+    records = tmdb_raw.select("ingest_seq", "genre_ids").distinct()
     names = map_genres_by_join(records, "ingest_seq", "genre_ids", genre_codes).select(
         "ingest_seq", F.coalesce("genre_names", F.array().cast("array<string>")).alias("genre_names")
     )

@@ -37,21 +37,23 @@ def _feed_records(imdb_raw: DataFrame, tmdb_raw: DataFrame, genre_names) -> Data
 def feed_quality_report(imdb_raw: DataFrame, tmdb_raw: DataFrame) -> DataFrame:
     """Per feed and day: landed rows, distinct records, kept, dropped and distinct movies.
 
-    Copies are first collapsed per record (a shuffle on the unique record key,
-    free of skew); the per-day counts then aggregate partially on each task.
+    Copies are exact, so a hash distinct of the narrow rows collapses them;
+    the per-day counts then aggregate partially on each task.
     """
     no_genres = F.array().cast("array<string>")
     rows = _feed_records(imdb_raw, tmdb_raw, no_genres)
-    records = rows.groupBy("feed", DAY, "ingest_seq").agg(
-        F.count(F.lit(1)).alias("_copies"), F.max("_ok").alias("_ok"), F.first("movie_id").alias("movie_id")
-    )
-    return records.groupBy("feed", DAY).agg(
-        F.sum("_copies").cast("bigint").alias("raw_rows"),
+    landed = rows.groupBy("feed", DAY).agg(F.count(F.lit(1)).alias("raw_rows"))
+    records = rows.distinct()
+    per_day = records.groupBy("feed", DAY).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("_ok").alias("kept"),
         (F.count(F.lit(1)) - F.count_if("_ok")).alias("dropped"),
         F.count_distinct("movie_id").alias("movies"),
     )
+    # Both sides hold one row per feed and day.
+    return per_day.join(F.broadcast(landed), ["feed", DAY]).select(
+        "feed", DAY, "raw_rows", "records", "kept", "dropped", "movies"
+    )
 
 
 def late_arrival_report(imdb_raw: DataFrame, tmdb_raw: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def hot_title_report(imdb_raw: DataFrame, tmdb_raw: DataFrame, n: int = HOT_TITL
     """The ``n`` movies with most distinct records per feed, with their share."""
     imdb = imdb_raw.select(F.lit("IMDB").alias("feed"), "ingest_seq", unicode_trim("id").alias("movie_id"))
     tmdb = tmdb_raw.select(F.lit("TMDB").alias("feed"), "ingest_seq", F.col("id").cast("string").alias("movie_id"))
-    records = imdb.unionByName(tmdb).dropDuplicates(["feed", "ingest_seq"])
+    # Copies are exact: a hash distinct of the narrow rows leaves one row per record.
+    records = imdb.unionByName(tmdb).distinct()
     per_movie = records.groupBy("feed", "movie_id").agg(F.count(F.lit(1)).alias("records"))
     totals = records.groupBy("feed").agg(F.count(F.lit(1)).alias("_total"))
     w = Window.partitionBy("feed").orderBy(F.desc("records"), "movie_id")
