@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the history reports, over the landed tables as views."""
 
-from cinegrid.plans.feeds_sql import exact_mean
+from cinegrid.plans.feeds_sql import MERGE_DAILY_FEEDS_SQL, exact_mean
 
 # Genre list text -> list of names: quoted items in order; anything else -> [].
 _ITEM = """'[^']*'|"[^"]*\""""
@@ -315,3 +315,66 @@ ORACLES.update(
         "title_attribute_history": TITLE_ATTRIBUTE_HISTORY_SQL,
     }
 )
+
+# ----------------------------------------------------------- pipeline jobs
+
+
+_PASSING = f"""
+WITH m AS ({MERGE_DAILY_FEEDS_SQL}),
+ok AS (SELECT processed_date FROM m GROUP BY processed_date HAVING count(*) > 10)
+SELECT * FROM m WHERE processed_date IN (SELECT processed_date FROM ok)
+"""
+
+DAILY_CATALOG_SQL = f"""
+SELECT processed_date, source, movie_id, title, media_type, is_adult, release_date, language, genres, rating,
+       vote_count, coalesce(metascore, 0) AS metascore, coalesce(popularity, 0.0) AS popularity,
+       coalesce(runtime, 0) AS runtime, imdb_movie_id, normalized_score,
+       CAST(year(release_date) AS INTEGER) AS release_year,
+       CAST(floor(year(release_date) / 10) * 10 AS INTEGER) AS decade,
+       year(release_date) < 2000 AS is_classic, CAST(len(genres) AS INTEGER) AS genres_count,
+       vote_count >= CASE source WHEN 'IMDB' THEN 10000 WHEN 'TMDB' THEN 5000 END AS is_blockbuster
+FROM ({_PASSING})
+"""
+
+BACKFILL_CATALOG_RANGE_SQL = f"""
+SELECT * FROM ({DAILY_CATALOG_SQL}) WHERE processed_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+"""
+
+LOAD_CATALOG_HISTORY_SQL = f"""
+WITH p AS ({_PASSING})
+SELECT * FROM p
+UNION ALL
+SELECT * FROM ({READ_CATALOG_HISTORY_SQL}) WHERE processed_date NOT IN (SELECT DISTINCT processed_date FROM p)
+"""
+
+LOAD_HISTORY_JDBC_SQL = f"""
+SELECT * REPLACE ({_LIST_TEXT.replace('r.genres', 'genres')} AS genres) FROM ({_PASSING})
+"""
+
+ORACLES.update(
+    {
+        "daily_catalog": DAILY_CATALOG_SQL,
+        "backfill_catalog_range": BACKFILL_CATALOG_RANGE_SQL,
+        "load_catalog_history": LOAD_CATALOG_HISTORY_SQL,
+        "load_history_jdbc": LOAD_HISTORY_JDBC_SQL,
+    }
+)
+
+SIMILAR_TITLES_BY_GENRE_SQL = f"""
+WITH e AS {_E},
+d AS (SELECT * FROM e WHERE processed_date = (SELECT max(processed_date) FROM e) AND len(genres) > 0),
+m AS (SELECT movie_id,
+             arg_max({{'g': list_sort(list_distinct(genres)), 's': normalized_score}},
+                     (normalized_score IS NOT NULL, coalesce(normalized_score, 0), vote_count, len(genres), genres)) AS b
+      FROM d GROUP BY movie_id),
+p AS (SELECT a.movie_id, o.movie_id AS similar_movie_id, o.b.s AS other_score,
+             len(list_intersect(a.b.g, o.b.g)) / len(list_distinct(list_concat(a.b.g, o.b.g))) AS similarity
+      FROM m a JOIN m o ON a.movie_id <> o.movie_id)
+SELECT movie_id, CAST(position AS INTEGER) AS position, similar_movie_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id
+                               ORDER BY similarity DESC, other_score DESC NULLS LAST, similar_movie_id) AS position
+  FROM p WHERE similarity > 0)
+WHERE position <= 5
+"""
+
+ORACLES["similar_titles_by_genre"] = SIMILAR_TITLES_BY_GENRE_SQL

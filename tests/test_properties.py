@@ -50,7 +50,8 @@ def test_similar_titles_equal_brute_force(spark):
     newest = cat.agg(F.max("processed_date")).first()[0]
     best = {}
     for r in cat.filter(F.col("processed_date") == newest).filter(F.size("genres") > 0).collect():
-        key = (r["normalized_score"] is not None, r["normalized_score"] or 0.0, r["vote_count"])
+        key = (r["normalized_score"] is not None, r["normalized_score"] or 0.0, r["vote_count"],
+               len(r["genres"]), list(r["genres"]))
         if r["movie_id"] not in best or key > best[r["movie_id"]][0]:
             best[r["movie_id"]] = (key, set(r["genres"]), r["normalized_score"])
     for m, (_, gm, _) in best.items():
