@@ -111,3 +111,24 @@ def test_headed_csv_round_trip_of_awkward_text(spark, scratch):
     back = sorted(sinks.read_csv_by_day(spark, scratch, CATALOG).collect(), key=lambda r: int(r["movie_id"]))
     assert [r["title"] for r in back] == titles
     assert all(r["genres"] == ["Drama", "Children's"] for r in back)
+
+
+def test_clean_tuple_lines_parse_after_header(spark):
+    from cinegrid.sources.literal_lines import read_tuple_records
+
+    # Made-up clean-stage lines: a header, then tuples with a quote, None values and a bad line.
+    lines = spark.createDataFrame(
+        [(D0, 1, "source,movie_id,title,media_type,is_adult,release_date,languages,genres,rating,vote_count,"
+                 "metascore,popularity,runtime,imdb_movie_id"),
+         (D0, 2, "('TMDB', '12', \"Nobody's True North\", 'movie', False, '1999-12-31', 'fr', ['Drama', 'Comedy'], "
+                 "7.25, 5001, None, 60.0, None, 'tt9')"),
+         (D0, 3, "('IMDB', 'tt1', 'True Lies', 'movie', False, '2024-02-30', 'en', [], 8, 100, 50, None, 120, 'tt1')"),
+         (D0, 4, "('IMDB', 'tt2', 'cut short'")],
+        "processed_date date, line_no int, line string",
+    )
+    parsed = read_tuple_records(lines)
+    recs = {r["movie_id"]: r for r in parsed.records.collect()}
+    assert recs["12"]["title"] == "Nobody's True North" and recs["12"]["genres"] == ["Drama", "Comedy"]
+    assert recs["12"]["release_date"] == dt.date(1999, 12, 31) and recs["12"]["metascore"] is None
+    assert recs["tt1"]["release_date"] is None and recs["tt1"]["rating"] == 8.0 and recs["tt1"]["runtime"] == 120
+    assert [r["line_no"] for r in parsed.quarantine.collect()] == [4]
