@@ -52,10 +52,12 @@ class FeedInputs:
 
 
 def clean_imdb_frame(inp: FeedInputs, collapse_copies: bool = True) -> DataFrame:
+    """Clean IMDb rows of the inputs (see ``conform.clean_imdb``)."""
     return conform.clean_imdb(inp.imdb, collapse_copies)
 
 
 def clean_tmdb_frame(inp: FeedInputs, legacy_ids: bool = False, collapse_copies: bool = True) -> DataFrame:
+    """Clean TMDB rows with genre names and IMDb ids; ``legacy_ids`` uses the original sentinels."""
     raw = lookup.with_genre_names(inp.tmdb, inp.genre_codes)
     if not legacy_ids:
         return conform.clean_tmdb(raw, F.col("genre_names"), lookup.latest_crosswalk(inp.id_links), collapse_copies)
