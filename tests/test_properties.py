@@ -146,3 +146,26 @@ def test_merge_keys_unique_and_imdb_wins(spark):
     tmdb = merged.filter("source = 'TMDB'").select("processed_date", F.col("imdb_movie_id").alias("k"))
     assert imdb.join(tmdb, ["processed_date", "k"]).count() == 0
     assert list(itertools.islice(merged.columns, 2)) == ["processed_date", "source"]
+
+
+def test_merge_does_not_depend_on_partitioning(spark):
+    root = compare.data_root("odd")
+    inp = feeds.FeedInputs.load(spark, root)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = _rows(feeds.merged_frame(inp))
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        many = _rows(feeds.merged_frame(inp))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
+
+
+def test_one_day_alone_equals_its_slice_of_many_days(spark):
+    root = compare.data_root("odd")
+    day = F.col("processed_date") == F.lit("2025-03-19").cast("date")
+    alone = feeds.merged_frame(feeds.FeedInputs.load(spark, root, day))
+    sliced = feeds.merged_frame(feeds.FeedInputs.load(spark, root)).filter(day)
+    assert _rows(alone) == _rows(sliced)
+    assert alone.count() > 0
