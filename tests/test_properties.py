@@ -169,3 +169,20 @@ def test_one_day_alone_equals_its_slice_of_many_days(spark):
     sliced = feeds.merged_frame(feeds.FeedInputs.load(spark, root)).filter(day)
     assert _rows(alone) == _rows(sliced)
     assert alone.count() > 0
+
+
+def test_dimension_upsert_ignores_batch_order_and_replays(spark):
+    from cinegrid.operators import history as hist_ops
+
+    rows = hist_ops.catalog_as_dimension_rows(reports.catalog(spark, compare.data_root("sf0.001")))
+    months = [rows.filter(F.month("first_seen") == m) for m in range(1, 7)]
+
+    def apply(batches):
+        dim = None
+        for b in batches:
+            dim = hist_ops.upsert_dimension(dim, b)
+        return _rows(dim)
+
+    forward = apply(months)
+    assert forward == apply(list(reversed(months)) + [months[2]])
+    assert forward == _rows(hist_ops.upsert_dimension(None, rows))
