@@ -246,10 +246,18 @@ def alert_failing_days(gate: DataFrame) -> int:
     return len(failing)
 
 
-def row_count_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per day: merged rows and whether the day passes (> 10 rows)."""
+def row_count_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per day: merged rows and whether the day passes (> 10 rows); failing days are alerted.
+
+    The gate is written once, so the alert and the returned table read the
+    same rows without computing the merge twice.
+    """
+    out = out or work_folder(spark, "gate")
     inp = FeedInputs.load(spark, root)
-    return merge.row_count_gate(merged_frame(inp), inp.days())
+    sinks.write_parquet_by_day(merge.row_count_gate(merged_frame(inp), inp.days()), out)
+    gate = sinks.read_parquet_by_day(spark, out, GATE)
+    alert_failing_days(gate)
+    return gate
 
 
 # ---------------------------------------------------------------- daily job
