@@ -1,8 +1,7 @@
 """Conform both feeds to the common clean schema and apply the completeness filter.
 
-The reference job conformed one record at a time; here each feed is one
-``select`` over the whole landed table, so the filter and column pruning sit
-directly on the Parquet scan.  Copies of a record (equal ``ingest_seq``) are
+Each feed is conformed by one ``select`` over the whole landed table, so the
+filter and column pruning sit directly on the Parquet scan.  Copies of a record (equal ``ingest_seq``) are
 collapsed after projection and filtering, so only the narrow clean rows are
 shuffled for that step.
 """

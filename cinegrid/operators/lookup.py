@@ -1,7 +1,7 @@
 """TMDB-to-IMDb id resolution and genre code mapping.
 
-The reference asked a remote API once per TMDB row; here the landed lookup
-history (``id_links``) is reduced to one answer per TMDB movie and joined.
+The landed lookup history (``id_links``) is reduced to one answer per TMDB
+movie and joined to the feed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from cinegrid.functions.text import blank_to_null, unicode_trim
 # A genre table larger than this is not inlined into the plan as a map literal.
 GENRE_MAP_INLINE_LIMIT = 10_000
 
-# Sentinels of the original merge for TMDB movies without a usable IMDb id:
+# Sentinels of the legacy merge for TMDB movies without a usable IMDb id:
 # 'None' when the latest successful lookup gave no id, '' when there was no
 # successful lookup or its id was empty.
 SENTINEL_NO_ID = "None"
@@ -45,7 +45,7 @@ def latest_crosswalk(id_links: DataFrame) -> DataFrame:
 
 
 def legacy_crosswalk(id_links: DataFrame) -> DataFrame:
-    """Crosswalk with the original sentinels instead of null ids.
+    """Crosswalk with the legacy sentinels instead of null ids.
 
     'None' for a null latest answer, '' for an empty one; movies with no
     successful lookup get '' through ``legacy_imdb_id``.

@@ -5,7 +5,7 @@ every task, one tiny row per day after the shuffle).  The bounds table holds
 one row per day, so it is broadcast to the rows: no window spans a whole day
 and no day is ever gathered into one task.
 
-Arithmetic keeps the order of the original formulas; doubles are never
+Arithmetic follows each formula left to right; doubles are never
 reordered, so rounding ties land where they did.
 """
 
@@ -54,7 +54,7 @@ def score_imdb(clean: DataFrame, legacy_weight: bool = False) -> DataFrame:
 
     ``w`` is the row's min-max scaled vote count within its day.  With
     ``legacy_weight`` every row uses the vote count of the day's last record
-    (greatest ``ingest_seq``), as the original job did.  Days whose vote range
+    (greatest ``ingest_seq``), as legacy catalogs were scored.  Days whose vote range
     is 0 score 0.0.
     """
     aggs = [F.min("vote_count").alias("_vmin"), F.max("vote_count").alias("_vmax")]

@@ -57,7 +57,7 @@ def clean_imdb_frame(inp: FeedInputs, collapse_copies: bool = True) -> DataFrame
 
 
 def clean_tmdb_frame(inp: FeedInputs, legacy_ids: bool = False, collapse_copies: bool = True) -> DataFrame:
-    """Clean TMDB rows with genre names and IMDb ids; ``legacy_ids`` uses the original sentinels."""
+    """Clean TMDB rows with genre names and IMDb ids; ``legacy_ids`` uses the legacy sentinels."""
     raw = lookup.with_genre_names(inp.tmdb, inp.genre_codes)
     if not legacy_ids:
         return conform.clean_tmdb(raw, F.col("genre_names"), lookup.latest_crosswalk(inp.id_links), collapse_copies)
@@ -181,7 +181,7 @@ def score_imdb_feed(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def score_imdb_legacy_weight(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Scored IMDb stage with the original last-record vote weight."""
+    """Scored IMDb stage with the legacy last-record vote weight."""
     inp = FeedInputs.load(spark, root)
     scored = scoring.score_imdb(clean_imdb_frame(inp), legacy_weight=True)
     return _scored_csv(spark, scored, out or work_folder(spark, "scored_imdb_legacy"))
@@ -233,7 +233,7 @@ def merge_daily_feeds(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def merge_daily_feeds_legacy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The original merged catalog: legacy IMDb weights and sentinel keys."""
+    """The legacy merged catalog: legacy IMDb weights and sentinel keys."""
     inp = FeedInputs.load(spark, root)
     return _merged_csv(spark, merged_frame(inp, legacy=True), out or work_folder(spark, "merged_legacy"))
 
