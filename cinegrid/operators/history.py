@@ -45,6 +45,7 @@ def score_drift_by_source(enriched: DataFrame) -> DataFrame:
 
 
 def title_lifespan(enriched: DataFrame) -> DataFrame:
+    """Per movie: first and last day seen, days present and best score."""
     return enriched.groupBy("movie_id").agg(
         F.min(DAY).alias("first_seen"),
         F.max(DAY).alias("last_seen"),

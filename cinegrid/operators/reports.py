@@ -25,6 +25,7 @@ def _by_genre(enriched: DataFrame, *cols: str) -> DataFrame:
 
 
 def count_per_genre(enriched: DataFrame) -> DataFrame:
+    """Movies per genre and day (a row counts once per genre it lists), most frequent first."""
     return (
         _by_genre(enriched)
         .groupBy(DAY, "genre")
@@ -34,6 +35,7 @@ def count_per_genre(enriched: DataFrame) -> DataFrame:
 
 
 def avg_rating_per_decade(enriched: DataFrame) -> DataFrame:
+    """Mean rating per release decade and day, two places, highest first."""
     return (
         enriched.groupBy(DAY, "decade")
         .agg(round_half_up_2(exact_mean("rating")).alias("avg_rating"))
@@ -42,10 +44,12 @@ def avg_rating_per_decade(enriched: DataFrame) -> DataFrame:
 
 
 def max_vote_count(enriched: DataFrame) -> DataFrame:
+    """The largest vote count of each day's catalog."""
     return enriched.groupBy(DAY).agg(F.max("vote_count").alias("max_cnt"))
 
 
 def avg_score_per_genre(enriched: DataFrame) -> DataFrame:
+    """Mean normalized score per genre and day, two places, highest first."""
     return (
         _by_genre(enriched, "normalized_score")
         .groupBy(DAY, "genre")
@@ -55,6 +59,7 @@ def avg_score_per_genre(enriched: DataFrame) -> DataFrame:
 
 
 def rating_trend_by_year(enriched: DataFrame) -> DataFrame:
+    """Movies and mean rating per release year and day, for the rating trend."""
     return (
         enriched.groupBy(DAY, "release_year")
         .agg(
@@ -66,6 +71,7 @@ def rating_trend_by_year(enriched: DataFrame) -> DataFrame:
 
 
 def count_by_release_month(enriched: DataFrame) -> DataFrame:
+    """Movies per calendar month of release (1-12) and day; undated movies are left out."""
     return (
         enriched.filter(F.col("release_date").isNotNull())
         .groupBy(DAY, F.month("release_date").alias("month"))
@@ -74,6 +80,7 @@ def count_by_release_month(enriched: DataFrame) -> DataFrame:
 
 
 def avg_normalized_score(enriched: DataFrame) -> DataFrame:
+    """Rows and exact mean normalized score of each day's catalog."""
     return enriched.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("rows"),
         exact_mean("normalized_score").alias("avg_normalized_score"),
@@ -81,6 +88,7 @@ def avg_normalized_score(enriched: DataFrame) -> DataFrame:
 
 
 def blockbuster_count(enriched: DataFrame) -> DataFrame:
+    """Rows and blockbusters per day and source."""
     return enriched.groupBy(DAY, "source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_blockbuster")).alias("blockbusters"),
@@ -88,10 +96,12 @@ def blockbuster_count(enriched: DataFrame) -> DataFrame:
 
 
 def classic_vs_modern(enriched: DataFrame) -> DataFrame:
+    """Movies released before 2000 (classic), later, or undated, per day."""
     return enriched.groupBy(DAY, "is_classic").agg(F.count(F.lit(1)).alias("movies"))
 
 
 def count_by_language(enriched: DataFrame) -> DataFrame:
+    """Movies per language and day; languages compare exactly."""
     return enriched.groupBy(DAY, "language").agg(F.count(F.lit(1)).alias("movies"))
 
 
@@ -130,6 +140,7 @@ def vote_histogram(enriched: DataFrame) -> DataFrame:
 
 
 def avg_popularity_per_genre(enriched: DataFrame) -> DataFrame:
+    """Mean popularity per genre and day over movies with a popularity (IMDb rows have none)."""
     return (
         _by_genre(enriched, "popularity")
         .filter(F.col("popularity") != 0)
@@ -142,6 +153,7 @@ def avg_popularity_per_genre(enriched: DataFrame) -> DataFrame:
 
 
 def avg_score_per_decade(enriched: DataFrame) -> DataFrame:
+    """Mean normalized score per release decade and day, two places."""
     return enriched.groupBy(DAY, "decade").agg(
         round_half_up_2(exact_mean("normalized_score")).alias("avg_normalized_score")
     )

@@ -147,14 +147,17 @@ def quarantine_bad_records(spark: SparkSession, root: str, out: str | None = Non
 
 
 def lookup_external_id(spark: SparkSession, root: str) -> DataFrame:
+    """Each TMDB movie of the feed with its resolved IMDb id and number of lookups."""
     return lookup.lookup_external_id(tables.tmdb_titles(spark, root), tables.id_links(spark, root))
 
 
 def map_genre_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every TMDB record's genre names (unknown codes dropped) and its count of unknown codes."""
     return lookup.map_genre_codes_table(tables.tmdb_titles(spark, root), tables.genre_codes(spark, root))
 
 
 def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """TMDB movies whose successful lookups named different IMDb ids over time."""
     return lookup.crosswalk_conflicts(tables.id_links(spark, root))
 
 
@@ -194,15 +197,18 @@ def score_tmdb_feed(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def vote_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Least and greatest non-zero vote count per day and feed over clean records."""
     inp = FeedInputs.load(spark, root)
     return scoring.vote_bounds(clean_imdb_frame(inp).unionByName(clean_tmdb_frame(inp)))
 
 
 def popularity_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Least and greatest non-zero TMDB popularity per day over clean records."""
     return scoring.popularity_bounds(clean_tmdb_frame(FeedInputs.load(spark, root)))
 
 
 def calibration_mean(spark: SparkSession, root: str) -> DataFrame:
+    """The daily calibration constant: exact mean IMDb score of the day (0 without IMDb rows)."""
     inp = FeedInputs.load(spark, root)
     return scoring.calibration_mean(scoring.score_imdb(clean_imdb_frame(inp)), inp.days())
 

@@ -78,6 +78,7 @@ def read_catalog_history(
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored day: rows and nulls in each column the catalog declares required."""
     return required_nulls(tables.catalog_history(spark, root))
 
 
@@ -132,6 +133,7 @@ def load_history_jdbc(spark: SparkSession, root: str, url: str | None = None, ta
 
 
 def enrich_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The analysed catalog: distinct stored history rows of IMDB and TMDB with derived columns."""
     return enriched_catalog(tables.catalog_history(spark, root))
 
 
@@ -215,10 +217,12 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie: first and last day in the history, days present and best score."""
     return hist_ops.title_lifespan(_catalog(spark, root))
 
 
 def score_drift_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean score per source and its change since the source's previous day."""
     return hist_ops.score_drift_by_source(_catalog(spark, root))
 
 

@@ -16,6 +16,7 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _on_catalog(op):
+    """Wrap a catalog operator as a job over the stored history of ``root``."""
     def job(spark: SparkSession, root: str) -> DataFrame:
         return op(catalog(spark, root))
 
@@ -54,6 +55,7 @@ new_and_dropped_titles = _on_catalog(rankings.new_and_dropped_titles)
 
 
 def vote_percentiles_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of vote counts per day and source."""
     return reports.vote_percentiles_by_source(catalog(spark, root))
 
 
@@ -61,23 +63,28 @@ def vote_percentiles_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: landed rows, distinct records, kept, dropped and distinct movies."""
     return quality.feed_quality_report(tables.imdb_titles(spark, root), tables.tmdb_titles(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: records landed after their day and the longest delay."""
     return quality.late_arrival_report(tables.imdb_titles(spark, root), tables.tmdb_titles(spark, root))
 
 
 def hot_title_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies with most distinct records per feed and their share, to expose skew."""
     return quality.hot_title_report(tables.imdb_titles(spark, root), tables.tmdb_titles(spark, root))
 
 
 def feed_overlap_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: movies only IMDb lists, only TMDB lists, or both, matched on the IMDb id."""
     inp = FeedInputs.load(spark, root)
     return quality.feed_overlap_by_day(clean_imdb_frame(inp), clean_tmdb_frame(inp))
 
 
 def resolve_title_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected TMDB and IMDb ids (through successful lookups) grouped into clusters."""
     return graph.resolve_title_clusters(tables.id_links(spark, root))
 
 
@@ -85,18 +92,22 @@ def resolve_title_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct movies per feed and day (within a few percent)."""
     return approx.approx_distinct_titles_per_day(tables.imdb_titles(spark, root), tables.tmdb_titles(spark, root))
 
 
 def approx_vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch median, 90th and 99th percentile of vote counts per feed and day."""
     return approx.approx_vote_quantiles(tables.imdb_titles(spark, root), tables.tmdb_titles(spark, root))
 
 
 def approx_top_trending(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent TMDB movies per day, counted exactly over distinct records."""
     return approx.top_trending(tables.tmdb_titles(spark, root))
 
 
 def sample_titles_by_language(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample of TMDB records, stratified by original language."""
     return approx.sample_by_stratum(tables.tmdb_titles(spark, root), seed=seed)
 
 
