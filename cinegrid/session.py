@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE coalesces small shuffles, splits
 # skewed join partitions (one movie can hold a large share of a day's rows)
@@ -41,18 +42,33 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local trial, a fresh folder is made and
-    registered as the checkpoint folder.
+    When neither is set, a local session gets a fresh folder, registered as its
+    checkpoint folder.  On a cluster that is an error: executors would each
+    write to a disk of their own, and a read back would miss most of the rows.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if base and not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="cinegrid-")
-        spark.sparkContext.setCheckpointDir(base)
+        context.setCheckpointDir(base)
     return base
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_folder(spark), "cinegrid", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, but computes the rows only once and
+    keeps column pruning and filters for the later reads.
+    """
+    path = work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
