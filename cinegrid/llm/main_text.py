@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cinegrid.llm.common import slices, texts
 from cinegrid.sources.tables import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>?""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)[^>]*+>?""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = ".,;:!?…。，、؟"

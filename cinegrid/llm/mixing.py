@@ -120,9 +120,10 @@ def mix(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_EPOCHS, s
     are taken equally often.
     """
     goals = source_plan(docs, share, max_epochs, seed)[1].withColumnRenamed("source", "plan_source")
-    joined = docs.join(goals, docs["source"].eqNullSafe(goals["plan_source"])).withColumn("times", times(seed))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").alias("own_source"))  # no column's name can clash
+    joined = rows.join(goals, F.col("own_source").eqNullSafe(F.col("plan_source"))).select("row", times(seed).alias("times"))
     repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))
-    return joined.filter("times > 0").withColumn("nth_time", repeats).select(*(docs[c] for c in docs.columns))
+    return joined.filter("times > 0").select("row", repeats).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,7 @@ TRAIN_ROWS = 20_000  # most labelled documents the classifier is fitted on
 VOCABULARY = 10_000  # most words with a meaning vector of their own
 OTHER_WORDS = 4_096  # shared entries for all other words
 DIMENSIONS = 48
+FIT_TASKS = 12  # tasks that gather meaning vectors; each sends one table of them to the driver
 WINDOW = 2  # neighbours on either side that give a word its meaning
 HIDDEN = 32
 PRIOR_WORDS = 20  # neutral words that every text is taken to have besides its own
@@ -163,7 +164,7 @@ def meaning_vectors(rows: DataFrame, vocabulary: Vocabulary, index: np.ndarray)
                 total[which] += sums
         yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float32).tobytes()]})
 
-    parts = rows.select("text").coalesce(8).mapInArrow(gather, "total binary").collect()
+    parts = rows.select("text").coalesce(FIT_TASKS).mapInArrow(gather, "total binary").collect()
     total = sum((np.frombuffer(r.total, np.float32).reshape(index.shape).astype(float) for r in parts), np.zeros(index.shape))
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
@@ -209,7 +210,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         docs.select("doc_id", F.col("text").cast("string").alias("text"))
         .join(F.broadcast(chosen), "doc_id")  # TRAIN_ROWS rows of two numbers at most
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRAIN_ROWS),
+        .limit(TRAIN_ROWS)
+        .repartition(FIT_TASKS, "doc_id"),
         "labelled-texts",
     )
     vocabulary = common_words(rows)

@@ -33,6 +33,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 OPERATOR = re.compile(r"=>|:=|[:=]")
 LITERAL = re.compile(r"""[\x20\t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>]+))""")
+PLACEHOLDER = re.compile(r"\$?[\[<{(%].*[\]>})%]")
 NAME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-.$")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -62,7 +63,7 @@ def name_score(name: str) -> float:
 
 def literal_score(value: str) -> float:
     """0 for an ordinary value to 1 for a long random one; words, numbers and placeholders stay low."""
-    if len(value) < 8 or any(c.isspace() for c in value):
+    if len(value) < 8 or any(c.isspace() for c in value) or PLACEHOLDER.fullmatch(value):
         return 0.0
     classes = sum(any(test(c) for c in value) for test in (str.islower, str.isupper, str.isdigit)) + any(not c.isalnum() for c in value)
     if classes < 2:

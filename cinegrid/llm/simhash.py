@@ -225,11 +225,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: in
     """
     groups = near_duplicate_groups(docs, width, radius)
     kept = groups.filter("doc_id <=> component_id").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("times"))
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]))
-    alone = F.col("times") == 1
-    repeated = found.filter(~alone & docs["doc_id"].isNotNull()).dropDuplicates(["kept_id"])
-    nameless = found.filter(~alone & docs["doc_id"].isNull()).dropDuplicates(["text"])
-    return found.filter(alone).union(repeated).union(nameless).drop("kept_id", "times")
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whole, so that no column's name can clash
+    found = rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+    repeated = found.filter("times > 1 and kept_id is not null").dropDuplicates(["kept_id"])
+    nameless = found.filter("times > 1 and kept_id is null").dropDuplicates(["text"])
+    return found.filter("times = 1").union(repeated).union(nameless).select("row.*")
 
 
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
