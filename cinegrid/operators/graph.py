@@ -1,9 +1,7 @@
 """Connected components of the id crosswalk graph.
 
 Nodes are TMDB ids (``tmdb:<id>``) and IMDb ids; every successful lookup is an
-edge.  Components are found by iterated min-label propagation with pointer
-jumping, each round a join and a grouped minimum.  Lineage is cut with
-``checkpoint()`` after every round so long chains do not grow the plan.
+edge.
 """
 
 from __future__ import annotations
@@ -12,67 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinegrid.functions.text import blank_to_null
-
-MAX_ROUNDS = 200
+from cinegrid.operators.components import connected_components
 
 
 def lookup_edges(id_links: DataFrame) -> DataFrame:
-    """Distinct undirected edges (src, dst) of the crosswalk graph, both directions."""
+    """Edges (src, dst) of the crosswalk graph: a TMDB id and the IMDb id that a lookup gave it."""
     imdb = blank_to_null("imdb_id")
-    ok = id_links.filter((F.col("status") == 200) & imdb.isNotNull()).select(
-        F.concat(F.lit("tmdb:"), F.col("tmdb_id").cast("string")).alias("a"), imdb.alias("b")
-    )
-    return (
-        ok.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(ok.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .distinct()
-    )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, cluster`` where cluster is the least node of the node's component.
-
-    Each round is checkpointed to the shared checkpoint folder, so a lost
-    executor recomputes at most one round.
-    """
-    edges = edges.checkpoint()
-    labels = (
-        edges.groupBy("src")
-        .agg(F.min("dst").alias("m"))
-        .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
-        .checkpoint()
-    )
-    for _ in range(MAX_ROUNDS):
-        # Least label among the node and its neighbours.
-        neighbour = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("nl"))
-            .withColumnRenamed("src", "node")
-        )
-        step = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of one's label.
-        jumped = (
-            step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("cluster"))
+    return id_links.filter((F.col("status") == 200) & imdb.isNotNull()).select(
+        F.concat(F.lit("tmdb:"), F.col("tmdb_id").cast("string")).alias("src"), imdb.alias("dst")
+    ).distinct()
 
 
 def resolve_title_clusters(id_links: DataFrame) -> DataFrame:
     """One row per connected node: its cluster (least node) and the cluster size."""
-    comps = connected_components(lookup_edges(id_links))
+    comps = connected_components(lookup_edges(id_links)).withColumnRenamed("component", "cluster")
     sizes = comps.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "cluster").select("node", "cluster", "cluster_size")

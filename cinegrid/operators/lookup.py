@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from cinegrid.functions.genres import count_unknown_codes, map_genre_codes
 from cinegrid.functions.text import blank_to_null, unicode_trim
 
-# A genre table larger than this is not inlined into the plan as a map literal.
-GENRE_MAP_INLINE_LIMIT = 10_000
 
 # Sentinels of the legacy merge for TMDB movies without a usable IMDb id:
 # 'None' when the latest successful lookup gave no id, '' when there was no
@@ -90,76 +88,22 @@ def crosswalk_conflicts(id_links: DataFrame) -> DataFrame:
     )
 
 
-def genre_map(genre_codes: DataFrame) -> Column | None:
-    """The genre table as a map literal, or None when it is too large to inline.
-
-    The table is a fixed dimension (19 codes); the size check guards the
-    inlining, and ``map_genres_by_join`` is the way beyond it.
-    """
-    rows = genre_codes.select("genre_id", "name").limit(GENRE_MAP_INLINE_LIMIT + 1).collect()
-    if len(rows) > GENRE_MAP_INLINE_LIMIT:
-        return None
-    if not rows:
-        return F.create_map().cast("map<int,string>")
-    pairs = []
-    for r in sorted(rows, key=lambda r: r["genre_id"]):
-        pairs += [F.lit(int(r["genre_id"])), F.lit(r["name"])]
-    return F.create_map(*pairs)
-
-
-def map_genres_by_join(df: DataFrame, key: str, codes: str, genre_codes: DataFrame) -> DataFrame:
-    """Map codes through a join, for genre tables too large to inline.
-
-    Adds ``genre_names`` (order and repeats kept, unknown codes dropped, null
-    list -> []) and ``unknown_codes``.  Grouping is by the record key, which
-    is unique per record, so no group holds more than one list.
-    """
-    exploded = df.select(key, F.posexplode_outer(codes).alias("pos", "code"))
-    named = exploded.join(
-        genre_codes.select(F.col("genre_id").alias("code"), "name"), "code", "left"
-    )
-    agg = named.groupBy(key).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col("name").isNotNull(), F.struct("pos", "name")))
-        ).alias("pairs"),
-        F.count(F.when(F.col("pos").isNotNull() & F.col("name").isNull(), 1)).cast("int").alias("unknown_codes"),
-    )
-    return df.join(
-        agg.select(key, F.transform("pairs", lambda p: p["name"]).alias("genre_names"), "unknown_codes"),
-        key,
-        "left",
-    )
+def with_genre_map(df: DataFrame, genre_codes: DataFrame) -> DataFrame:
+    """``df`` with ``genre_map``: the whole code table as one map, joined as a single row."""
+    names = genre_codes.filter(F.col("genre_id").isNotNull()).groupBy("genre_id").agg(F.min("name").alias("name"))
+    return df.crossJoin(names.agg(F.map_from_entries(F.collect_list(F.struct("genre_id", "name"))).alias("genre_map")))
 
 
 def map_genre_codes_table(tmdb_raw: DataFrame, genre_codes: DataFrame) -> DataFrame:
     """One row per TMDB record: ``ingest_seq, genres, unknown_codes``."""
-    records = tmdb_raw.select("ingest_seq", "genre_ids").distinct()
-    m = genre_map(genre_codes)
-    if m is not None:
-        return records.select(
-            "ingest_seq",
-            map_genre_codes("genre_ids", m).alias("genres"),
-            count_unknown_codes("genre_ids", m).cast("int").alias("unknown_codes"),
-        )
-    joined = map_genres_by_join(records, "ingest_seq", "genre_ids", genre_codes)
-    return joined.select(
+    return with_genre_map(tmdb_raw.select("ingest_seq", "genre_ids").distinct(), genre_codes).select(
         "ingest_seq",
-        F.coalesce("genre_names", F.array().cast("array<string>")).alias("genres"),
-        F.coalesce("unknown_codes", F.lit(0)).alias("unknown_codes"),
+        map_genre_codes("genre_ids", F.col("genre_map")).alias("genres"),
+        count_unknown_codes("genre_ids", F.col("genre_map")).cast("int").alias("unknown_codes"),
     )
 
 
 def with_genre_names(tmdb_raw: DataFrame, genre_codes: DataFrame) -> DataFrame:
-    """Raw TMDB rows plus ``genre_names``: codes mapped to names.
-
-    Inlines the genre table as a map when its size allows; otherwise maps
-    one list per record through a join keyed by ``ingest_seq``.
-    """
-    m = genre_map(genre_codes)
-    if m is not None:
-        return tmdb_raw.withColumn("genre_names", map_genre_codes("genre_ids", m))
-    records = tmdb_raw.select("ingest_seq", "genre_ids").distinct()
-    names = map_genres_by_join(records, "ingest_seq", "genre_ids", genre_codes).select(
-        "ingest_seq", F.coalesce("genre_names", F.array().cast("array<string>")).alias("genre_names")
-    )
-    return tmdb_raw.join(names, "ingest_seq", "left")
+    """Raw TMDB rows plus ``genre_names``: codes mapped to names."""
+    named = with_genre_map(tmdb_raw, genre_codes).withColumn("genre_names", map_genre_codes("genre_ids", F.col("genre_map")))
+    return named.drop("genre_map")

@@ -113,7 +113,7 @@ def genre_code_drift(tmdb_raw: DataFrame, genre_codes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records")
     )
     known = genre_codes.select("genre_id")
-    return per_code.join(F.broadcast(known), "genre_id", "left_anti").select(DAY, "genre_id", "records")
+    return per_code.join(known, "genre_id", "left_anti").select(DAY, "genre_id", "records")
 
 
 def lookup_coverage_by_day(clean_tmdb: DataFrame) -> DataFrame:

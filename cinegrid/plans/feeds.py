@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -282,10 +283,11 @@ def run_daily(spark: SparkSession, root: str, out: str, days: Column | None = No
     from cinegrid.plans.history import publish_latest
 
     inp = FeedInputs.load(spark, root, days)
-    sinks.write_parquet_by_day(merged_frame(inp), os.path.join(out, "merged"))
-    sinks.write_parquet_by_day(
-        merge.row_count_gate(stage_merged(spark, out, days), inp.days()), os.path.join(out, "gate")
-    )
+    run = uuid.uuid4().hex
+    sinks.write_parquet_by_day(merged_frame(inp).withColumn("run", F.lit(run)), os.path.join(out, "merged"))
+    # A day that now has no rows keeps its old folder; only this run's rows count, so it fails the gate.
+    fresh = sinks.read_parquet_by_day(spark, os.path.join(out, "merged"), T.StructType([*CATALOG, T.StructField("run", T.StringType())]))
+    sinks.write_parquet_by_day(merge.row_count_gate(fresh.filter(F.col("run") == run), inp.days()), os.path.join(out, "gate"))
     alert_failing_days(stage_gate(spark, out, days))
     passing = stage_passing(spark, out, days)
     sinks.write_parquet_by_day(

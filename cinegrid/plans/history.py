@@ -18,7 +18,7 @@ from cinegrid.operators.quality import check_required_columns as required_nulls
 from cinegrid.operators.enrich import enrich
 from cinegrid.plans.feeds import FeedInputs, merged_frame, run_daily, stage_passing
 from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED, ENRICHED_COLUMNS, HISTORY
-from cinegrid.session import work_folder
+from cinegrid.session import stored, work_folder
 from cinegrid.sources import sinks, tables
 
 DAY = "processed_date"
@@ -96,8 +96,10 @@ def load_catalog_history(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or work_folder(spark, "history_load")
     history_path = os.path.join(out, "history")
-    if not _exists(spark, history_path):
+    complete = os.path.join(out, "history_complete")
+    if not _exists(spark, complete):  # written last, so a copy that was stopped half-way is made again
         sinks.write_parquet_by_day(tables.catalog_history(spark, root).select(*HISTORY.fieldNames()), history_path)
+        spark.range(1).write.mode("overwrite").parquet(complete)
     inp = FeedInputs.load(spark, root)
     merged_path = os.path.join(out, "merged")
     sinks.write_parquet_by_day(merged_frame(inp), merged_path)
@@ -116,7 +118,7 @@ def load_history_jdbc(spark: SparkSession, root: str, url: str | None = None, ta
     """
     url = url or f"jdbc:derby:memory:cinegrid_{uuid.uuid4().hex[:8]};create=true"
     inp = FeedInputs.load(spark, root)
-    merged = merged_frame(inp)
+    merged = stored(merged_frame(inp), "merged")
     passing = merge.passing_rows(merged, merge.row_count_gate(merged, inp.days()))
     rows = passing.withColumn("genres", sinks.genres_to_list_text("genres"))
     (

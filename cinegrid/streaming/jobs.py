@@ -13,6 +13,7 @@ from cinegrid.functions.text import unicode_trim
 from cinegrid.schemas import struct
 from cinegrid.session import work_folder
 from cinegrid.sources.responses import ingest_responses, usable_responses
+from cinegrid.sources.tables import table_path
 
 DAY = "processed_date"
 # Records count for their day while landing before 00:00 UTC this many days later.
@@ -136,7 +137,7 @@ def stream_ingest_responses(spark: SparkSession, source: str, out: str, pattern:
 
 # ------------------------------------------------------------ daily counts
 
-COUNT_INCREMENTS = struct("feed string, processed_date date, records bigint, movies bigint")
+COUNTED = struct("feed string, processed_date date, ingest_seq bigint, movie_id string")
 
 
 def _utc_midnight(days_after: int = 0) -> F.Column:
@@ -144,12 +145,11 @@ def _utc_midnight(days_after: int = 0) -> F.Column:
     return F.timestamp_micros((F.unix_date(DAY).cast("bigint") + days_after) * F.lit(MICROS_PER_DAY))
 
 
-def _day_events(stream: DataFrame, feed: str) -> DataFrame:
+def _in_time(stream: DataFrame, feed: str) -> DataFrame:
     movie = unicode_trim("id") if feed == "IMDB" else F.col("id").cast("string")
-    return stream.select(
-        F.lit(feed).alias("feed"), DAY, "ingest_seq", movie.alias("movie_id"), "landed_at",
-        _utc_midnight().alias("day_ts"),
-    ).filter(F.col("landed_at") < _utc_midnight(LATENESS_DAYS))
+    return stream.filter(F.col("landed_at") < _utc_midnight(LATENESS_DAYS)).select(
+        F.lit(feed).alias("feed"), DAY, "ingest_seq", movie.alias("movie_id")
+    )
 
 
 def stream_daily_feed_counts(
@@ -159,30 +159,19 @@ def stream_daily_feed_counts(
     """Per feed and day: distinct records and movies landed within the lateness bound.
 
     Records landing at or after 00:00 UTC three days after their day are
-    dropped.  Deduplication state is keyed by record and by movie and is
-    discarded once the watermark (the latest day seen less the bound) passes
-    a day.  Each batch writes its new records and movies as count increments.
+    dropped.  That is decided by the record itself and not by a watermark, so the
+    counts do not depend on how fast either feed is read or in which order files
+    arrive.  Each batch drops its own copies and appends the narrow rest to a
+    log, which is counted at the end; the stream keeps no state.
     """
-    events = _day_events(landed_stream(spark, imdb_source, IMDB_LANDED, imdb_pattern), "IMDB").unionByName(
-        _day_events(landed_stream(spark, tmdb_source, TMDB_LANDED, tmdb_pattern), "TMDB")
-    ).withWatermark("day_ts", f"{LATENESS_DAYS} days")
-    new_records = events.dropDuplicates(["feed", "ingest_seq", "day_ts"]).select(
-        "feed", DAY, F.lit(1).alias("r"), F.lit(0).alias("m")
-    )
-    new_movies = events.dropDuplicates(["feed", "movie_id", "day_ts"]).select(
-        "feed", DAY, F.lit(0).alias("r"), F.lit(1).alias("m")
+    records = _in_time(landed_stream(spark, imdb_source, IMDB_LANDED, imdb_pattern), "IMDB").unionByName(
+        _in_time(landed_stream(spark, tmdb_source, TMDB_LANDED, tmdb_pattern), "TMDB")
     )
-    increments = new_records.unionByName(new_movies)
-
-    def prepare(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"increments": batch.groupBy("feed", DAY).agg(
-            F.sum("r").cast("bigint").alias("records"), F.sum("m").cast("bigint").alias("movies"))}
-
-    _run(increments, out, prepare)
-    log = _read_log(spark, out, "increments", COUNT_INCREMENTS)
+    _run(records, out, lambda b: {"records": b.distinct()})
+    log = _read_log(spark, out, "records", COUNTED)
     return log.groupBy("feed", DAY).agg(
-        F.sum("records").cast("bigint").alias("records"), F.sum("movies").cast("bigint").alias("movies")
-    ).filter(F.col("records") > 0)
+        F.countDistinct("ingest_seq").alias("records"), F.countDistinct("movie_id").alias("movies")
+    )
 
 
 # ------------------------------------------------------------ title upsert
@@ -216,27 +205,20 @@ def stream_title_upsert(spark: SparkSession, source: str, out: str, pattern: str
 
 # ------------------------------------------------------------ hourly trending
 
-HOURLY_COUNTS = struct("window_start timestamp, id bigint, appearances bigint")
+APPEARANCES = struct("ingest_seq bigint, window_start timestamp, id bigint")
 
 
 def stream_hourly_trending(spark: SparkSession, source: str, out: str, pattern: str | None = None) -> DataFrame:
     """The most frequent TMDB movies per landing hour, updated as records stream in.
 
-    Copies are dropped by record id, then appearances are counted per hour
-    window and movie; no record is dropped for lateness, so the counts keep
-    their state.  Each batch writes the counts it changed; the table keeps the
-    newest count of each window and movie and its top three.
+    Each batch drops its own copies and appends the narrow rest to a log.  The
+    table counts distinct records per hour and movie there, so no record is late
+    and the stream keeps no state.
     """
-    counts = (
-        landed_stream(spark, source, TMDB_LANDED, pattern)
-        .dropDuplicates(["ingest_seq"])
-        .groupBy(F.window("landed_at", "1 hour").alias("w"), "id")
-        .agg(F.count(F.lit(1)).alias("appearances"))
-        .select(F.col("w.start").alias("window_start"), "id", "appearances")
-    )
-    _run(counts, out, lambda b: {"counts": b}, mode="update")
-    log = _read_log(spark, out, "counts", HOURLY_COUNTS)
-    current = log.groupBy("window_start", "id").agg(F.max("appearances").alias("appearances"))
+    hour = F.window("landed_at", "1 hour")["start"].alias("window_start")
+    _run(landed_stream(spark, source, TMDB_LANDED, pattern).select("ingest_seq", hour, "id"), out, lambda b: {"appearances": b.distinct()})
+    log = _read_log(spark, out, "appearances", APPEARANCES).distinct()
+    current = log.groupBy("window_start", "id").agg(F.count("*").alias("appearances"))
     w = Window.partitionBy("window_start").orderBy(F.desc("appearances"), "id")
     return (
         current.withColumn("position", F.row_number().over(w))
@@ -248,28 +230,23 @@ def stream_hourly_trending(spark: SparkSession, source: str, out: str, pattern:
 # ------------------------------------------------------------ table jobs
 
 
-def _table_pattern(name: str) -> str:
-    return f"{name}.parquet"
-
-
 def stream_ingest_responses_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed responses table of ``root`` through the response ingest."""
-    return stream_ingest_responses(spark, root, work_folder(spark, "stream_ingest"), _table_pattern("feed_responses"))
+    return stream_ingest_responses(spark, table_path(root, "feed_responses"), work_folder(spark, "stream_ingest"))
 
 
 def stream_daily_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream both landed feed tables of ``root`` through the daily counts."""
     return stream_daily_feed_counts(
-        spark, root, root, work_folder(spark, "stream_counts"),
-        _table_pattern("imdb_titles"), _table_pattern("tmdb_titles"),
+        spark, table_path(root, "imdb_titles"), table_path(root, "tmdb_titles"), work_folder(spark, "stream_counts")
     )
 
 
 def stream_title_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed TMDB table of ``root`` through the title upsert."""
-    return stream_title_upsert(spark, root, work_folder(spark, "stream_upsert"), _table_pattern("tmdb_titles"))
+    return stream_title_upsert(spark, table_path(root, "tmdb_titles"), work_folder(spark, "stream_upsert"))
 
 
 def stream_hourly_trending_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed TMDB table of ``root`` through the hourly trending counts."""
-    return stream_hourly_trending(spark, root, work_folder(spark, "stream_trending"), _table_pattern("tmdb_titles"))
+    return stream_hourly_trending(spark, table_path(root, "tmdb_titles"), work_folder(spark, "stream_trending"))

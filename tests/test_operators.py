@@ -178,8 +178,8 @@ def test_global_rank_splits_a_tied_group_and_matches_row_number(spark):
     assert got == want
 
 
-def test_genre_join_path_equals_inlined_map(spark):
-    from cinegrid.operators.lookup import map_genres_by_join
+def test_joined_genre_table_equals_map_literal(spark):
+    from cinegrid.operators.lookup import map_genre_codes_table
 
     codes = spark.createDataFrame(sorted(GENRES.items()), "genre_id int, name string")
     m = F.create_map(*[x for k, v in sorted(GENRES.items()) for x in (F.lit(k), F.lit(v))])
@@ -187,8 +187,7 @@ def test_genre_join_path_equals_inlined_map(spark):
         [(1, [28, 9999, 28]), (2, None), (3, []), (4, [10769, None, 35, 18]), (5, [878])],
         "ingest_seq bigint, genre_ids array<int>",
     )
-    joined = {r["ingest_seq"]: (r["genre_names"], r["unknown_codes"])
-              for r in map_genres_by_join(records, "ingest_seq", "genre_ids", codes).collect()}
+    joined = {r["ingest_seq"]: (r["genres"], r["unknown_codes"]) for r in map_genre_codes_table(records, codes).collect()}
     inlined = {r[0]: r[1] for r in records.select("ingest_seq", map_genre_codes("genre_ids", m)).collect()}
     assert {k: v[0] for k, v in joined.items()} == inlined
     assert {k: v[1] for k, v in joined.items()} == {1: 1, 2: 0, 3: 0, 4: 2, 5: 0}

@@ -132,3 +132,15 @@ def test_clean_tuple_lines_parse_after_header(spark):
     assert recs["12"]["release_date"] == dt.date(1999, 12, 31) and recs["12"]["metascore"] is None
     assert recs["tt1"]["release_date"] is None and recs["tt1"]["rating"] == 8.0 and recs["tt1"]["runtime"] == 120
     assert [r["line_no"] for r in parsed.quarantine.collect()] == [4]
+
+
+def test_odd_literal_lines_do_not_stop_the_parse(spark):
+    # Made-up lines: half a surrogate pair, a number beyond any float, an id printed as a decimal.
+    lines = ["{'id': 1, 'title': '\\ud83d'}", "{'id': 2, 'popularity': 1" + "0" * 400 + "}", "{'id': 5.5, 'vote_average': 7}"]
+    rows = [(i, "TMDB", dt.date(2025, 1, 1), i, line) for i, line in enumerate(lines)]
+    parsed = read_literal_records(
+        spark.createDataFrame(rows, "line_id bigint, feed string, processed_date date, line_no int, line string")
+    )
+    got = {r["line_id"]: (r["id"], r["popularity"], r["vote_average"]) for r in parsed.records.collect()}
+    assert got == {1: ("2", None, None), 2: ("5.5", None, 7.0)}
+    assert [r["line_id"] for r in parsed.quarantine.collect()] == [0]
