@@ -35,7 +35,7 @@ SYMBOLS = 257  # bytes and the end of a text, which also fills the context at it
 BITS = 9
 END = 256
 BLOCK_BYTES = 32 << 20  # text of a block
-PART_BYTES = 2 << 20  # text that is worked on at once
+PART_BYTES = 1 << 20  # text that is worked on at once
 BUCKET_BYTES = 32 << 20  # text of the corpus for each bucket
 FOLD = 7  # the documents of one remainder in seven, chosen by id, are never trained on
 END_WORD = b""  # stands for the end of a text among the words
@@ -184,6 +184,8 @@ def list_blocks(docs: DataFrame, buckets: int) -> DataFrame:
                 found, times = np.unique(grams[seen == which], return_counts=True)
                 keys.append(found)
                 counts.append(times * which)
+            if len(keys) > 8:  # sum up early, or the parts' lists outgrow the text
+                keys, counts = ([x] for x in add_up(keys, counts))
             for text, use in zip(raw, trained.tolist()):
                 for word in text.lower().split():
                     words[word] = words.get(word, 0) + use
