@@ -34,7 +34,7 @@ ORDER = 5  # longest context in bytes
 SYMBOLS = 257  # bytes and the end of a text, which also fills the context at its start
 BITS = 9
 END = 256
-BLOCK_BYTES = 32 << 20  # text of a block
+BLOCK_BYTES = 20 << 20  # text of a block
 PART_BYTES = 1 << 20  # text that is worked on at once
 BUCKET_BYTES = 32 << 20  # text of the corpus for each bucket
 FOLD = 7  # the documents of one remainder in seven, chosen by id, are never trained on
