@@ -16,6 +16,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -172,6 +173,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which so keeps its words."""
+    return Encoder(tokenizer_json)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID, bits: int = 8) -> DataFrame:
     """Encode all of ``docs`` into files under ``folder``; returns the list of files.
 
@@ -183,7 +190,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
         tokenizer_json = f.read()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, total, part = Encoder(tokenizer_json), None, 0, TaskContext.get().partitionId()
+        own, writer, total, part = encoder(tokenizer_json), None, 0, TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:12]}.tokens"
         for rows in slices(batches):
             if writer is None and rows.num_rows:
@@ -191,7 +198,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
                 store.create_dir(os.path.dirname(place), recursive=True)
                 out = store.open_output_stream(place)
                 writer = TokenFileWriter(out, bits)
-            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(texts(rows["text"]))):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), own.encode(texts(rows["text"]))):
                 writer.add(doc_id, np.append(ids, np.uint32(end_id)))
                 total += len(ids) + 1
         if writer is not None:
