@@ -32,7 +32,7 @@ from cinegrid.session import stored, work_folder
 
 BLOCK_IDS = 65_536
 END_ID = 2  # follows every document
-CACHED_WORDS = 400_000  # encoded words that a task remembers
+CACHED_WORDS = 400_000  # encoded words in each of the two generations that a worker remembers
 LEVEL = 3  # of zstandard
 MAGIC = b"PLN1"
 TRAILER = struct.Struct("<QQQB")  # where the chunk index and the documents start, where they end, bits per plane
@@ -138,6 +138,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}  # the generation before; its words return when they occur again
         # Ids of tokens that start with a space, which the vocabulary writes as this letter.
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -148,17 +149,20 @@ class Encoder:
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of words that each follow a space, encoded as one text and cut where a token starts with the space."""
         out: list[bytes] = []
-        for at in range(0, len(words), 1000):
-            ids = self.batch([" " + " ".join(words[at : at + 1000])])[0]
+        for at in range(0, len(words), 200):
+            ids = self.batch([" " + " ".join(words[at : at + 200])])[0]
             raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
             out += [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
         return out
 
     def encode(self, rows: list[str]) -> list[np.ndarray]:
-        known, split = self.known, [text.split(" ") for text in rows]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words[1:]} - known.keys())
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older, split = self.known, self.older, [text.split(" ") for text in rows]
+        missing = set().union(*split) - known.keys()
+        again = missing & older.keys()
+        known.update((w, older[w]) for w in again)
+        new = list(missing - again)
         alone = [w for w in new if w and w == w.strip()]
         if len(alone) < len(new):
             known.update(dict.fromkeys(new))  # these do not stand between single spaces
