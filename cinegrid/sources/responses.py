@@ -1,7 +1,7 @@
 """Landed API responses -> typed raw records.
 
-A response body is parsed once with a declared schema (``from_json``, all on
-the JVM).  Per feed, day and page only the latest usable response counts,
+A response body is parsed once, on the JVM, into variants, which keep the type
+of every JSON value; a field of another type than the declared one is null.  Per feed, day and page only the latest usable response counts,
 where usable means status 200 and a body of the expected JSON shape; a page
 refetched after a failure therefore uses its later answer.  Unparseable 200
 bodies are returned separately for quarantine.
@@ -18,13 +18,12 @@ from pyspark.sql import types as T
 from cinegrid.schemas import IMDB_RECORD, TMDB_RECORD
 
 DAY = "processed_date"
-IMDB_BODY = T.ArrayType(IMDB_RECORD)
-TMDB_BODY = T.StructType([T.StructField("results", T.ArrayType(TMDB_RECORD))])
+# The parser ignores text after the first JSON value, so the last character is checked apart.
+_ENDS_ARRAY = r"\][ \t\r\n]*$"
+_ENDS_OBJECT = r"\}[ \t\r\n]*$"
 
-# from_json reads a lone object as a one-element array, so the body's first
-# non-blank character decides the JSON shape.
-_STARTS_ARRAY = r"^[ \t\r\n]*\["
-_STARTS_OBJECT = r"^[ \t\r\n]*\{"
+# Types that a JSON value may have for a declared field type.
+_JSON_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL"}
 
 
 @dataclass(frozen=True)
@@ -33,13 +32,22 @@ class Ingested:
     quarantine: DataFrame
 
 
+def _typed(value: Column, path: str, kind: T.DataType) -> Column:
+    """The JSON value at ``path`` as ``kind``; null if it is missing or of another JSON type."""
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(value, path, "array<variant>"), lambda v: _typed(v, "$", kind.elementType))
+    name = kind.simpleString()
+    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(found.rlike(f"^({_JSON_KINDS[name]})"), F.try_variant_get(value, path, name))
+
+
 def _parse(responses: DataFrame, feed: str) -> tuple[DataFrame, Column]:
     """Responses of one feed with ``_items``: the parsed record list or null."""
     body = F.col("body")
     if feed == "IMDB":
-        items = F.when(body.rlike(_STARTS_ARRAY), F.from_json(body, IMDB_BODY))
+        items = F.when(body.rlike(_ENDS_ARRAY), F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"))
     else:
-        items = F.when(body.rlike(_STARTS_OBJECT), F.from_json(body, TMDB_BODY)["results"])
+        items = F.when(body.rlike(_ENDS_OBJECT), F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>"))
     ok200 = F.col("status") == 200
     rows = responses.filter(F.col("feed") == feed).select(
         DAY, "page", "requested_at", "response_id", "status",
@@ -69,11 +77,11 @@ def ingest_responses(responses: DataFrame, feed: str) -> Ingested:
     latest = usable.groupBy(DAY, "page").agg(
         F.max_by(F.struct("response_id", "_items"), F.struct("requested_at", "response_id")).alias("w")
     )
-    fields = (IMDB_RECORD if feed == "IMDB" else TMDB_RECORD).fieldNames()
+    fields = (IMDB_RECORD if feed == "IMDB" else TMDB_RECORD).fields
     records = latest.select(
         DAY, "page", F.col("w.response_id").alias("response_id"), F.posexplode("w._items").alias("position", "r")
     ).select(DAY, "page", F.col("position").cast("int").alias("position"), "response_id",
-             *[F.col(f"r.{f}").alias(f) for f in fields])
+             *[_typed(F.col("r"), f"$.{f.name}", f.dataType).alias(f.name) for f in fields])
     quarantine = rows.filter(ok200 & F.col("_items").isNull()).select(
         F.lit(feed).alias("feed"), DAY, "page", "response_id", "requested_at",
         F.lit("unparseable body").alias("reason"),

@@ -144,3 +144,18 @@ def test_odd_literal_lines_do_not_stop_the_parse(spark):
     got = {r["line_id"]: (r["id"], r["popularity"], r["vote_average"]) for r in parsed.records.collect()}
     assert got == {1: ("2", None, None), 2: ("5.5", None, 7.0)}
     assert [r["line_id"] for r in parsed.quarantine.collect()] == [0]
+
+
+def test_values_of_another_json_type_are_null(spark):
+    rows = [
+        (1, '[{"id": "a", "primaryTitle": 1984, "averageRating": "NaN", "numVotes": 5, "genres": ["x", 1]}, null, 5]'),
+        (2, '[{"id": "b"}] and more'),
+    ]
+    body = spark.createDataFrame(rows, "page int, body string").selectExpr(
+        "'IMDB' feed", "date'2025-01-01' processed_date", "page", "timestamp'2025-01-01' requested_at",
+        "cast(page as long) response_id", "200 status", "body",
+    )
+    done = ingest_responses(body, "IMDB")
+    got = sorted(done.records.select("position", "id", "primaryTitle", "averageRating", "numVotes", "genres").collect())
+    assert [tuple(r) for r in got] == [(0, "a", None, None, 5, ["x", None]), (1, *[None] * 5), (2, *[None] * 5)]
+    assert [r["page"] for r in done.quarantine.collect()] == [2]
