@@ -1,7 +1,8 @@
 """Near duplicates among embeddings through a pivot-permutation index.
 
-Reference vectors (pivots) are sampled from the data, and every vector is
-described by the pivots nearest to it.  Vectors pointing almost the same way
+Reference vectors (pivots) are sampled from the data and kept apart, so that a
+dense group has few of its own, and every vector is described by the pivots
+nearest to it.  Vectors pointing almost the same way
 have almost the same nearest pivots, so an inverted list per pivot brings them
 together.  Two vectors that share enough pivots are candidates, and their exact
 cosine decides.
@@ -26,6 +27,7 @@ from cinegrid.sources.tables import read_table
 SIMILARITY = 0.9
 NEAREST = 8  # pivots that describe a vector
 SHARED = 2  # pivots that two vectors must share to be compared
+APART = 0.8  # cosine from which a vector is too close to a pivot to become one too
 MAX_PIVOTS = 16_384  # most pivots; they are sent to every task
 BLOCK = 2_048  # vectors of a list that are compared with as many others at once
 
@@ -44,11 +46,29 @@ def unit(rows: pa.Array, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def kept_apart(x: np.ndarray, similarity: float = APART) -> np.ndarray:
+    """The rows of ``x`` without those that are close to an earlier one that stays."""
+    chosen = x[:0]
+    for at in range(0, len(x), 512):
+        part = x[at : at + 512]
+        part = part[(part @ chosen.T < similarity).all(axis=1)]
+        close, free = part @ part.T >= similarity, np.ones(len(part), bool)
+        for i in range(len(part)):
+            if free[i]:
+                free[i + 1 :] &= ~close[i, i + 1 :]
+        chosen = np.concatenate([chosen, part[free]])
+    return chosen
+
+
 def choose_pivots(vectors: DataFrame, size: int) -> np.ndarray:
-    """A sample of the distinct vectors, about four times the root of their number."""
+    """A sample of the distinct vectors, about four times the root of their number, without those close to another.
+
+    Members of a dense group would otherwise find their nearest pivots among
+    many inside the group and seldom share them.
+    """
     wanted = int(min(MAX_PIVOTS, max(32, 4 * vectors.count() ** 0.5)))
     rows = vectors.orderBy(F.xxhash64("vec_id")).limit(wanted).select("embedding").toArrow()
-    return unit(rows["embedding"].combine_chunks(), size)
+    return kept_apart(unit(rows["embedding"].combine_chunks(), size))
 
 
 def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
@@ -112,7 +132,7 @@ def find_links(described: DataFrame, size: int, similarity: float = SIMILARITY,
         for at in range(0, len(left), 512):
             rows = left[at : at + 512]
             own = {"x": x[rows], "near": near[rows]}
-            linked = compare(pivot, own, {"x": x[right], "near": near[right]}, shared, similarity)
+            linked = compare(pivot, own, {"x": x[right], "near": near[right]}, min(shared, near.shape[1]), similarity)
             if first == second:
                 linked &= rows[:, None] != right[None, :]
             links[rows] += linked @ copies[right]

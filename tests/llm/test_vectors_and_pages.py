@@ -22,6 +22,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(900, 906))
 
 
+def test_links_in_a_large_group_of_distinct_near_copies(spark):
+    rng = np.random.default_rng(6)
+    group = rng.normal(size=64) + rng.normal(size=(1000, 64)) * 0.2
+    for others in (2000, 0):  # a third of all vectors, and all of them
+        x = np.concatenate([group, rng.normal(size=(others, 64))])
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {r["vec_id"]: r["n_links"] for r in near_duplicate_groups(table).collect()}
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+        assert all(got[i] <= n for i, n in enumerate(links)) and sum(got.values()) >= 0.97 * links.sum() > 900_000
+
+
 def test_main_text_leaves_out_everything_else(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Home</a></nav>"
