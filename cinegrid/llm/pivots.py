@@ -32,11 +32,11 @@ MAX_PIVOTS = 16_384  # most pivots; they are sent to every task
 BLOCK = 2_048  # vectors of a list that are compared with as many others at once
 
 
-def usable(column: str, size: int | None = None):
+def usable(column: str):
     """Whether a vector has a direction: components that are all finite, and one at least that is not zero."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     there = F.col(column).isNotNull() & finite & F.exists(column, lambda x: x != 0)
-    return F.coalesce(there if size is None else there & (F.size(column) == size), F.lit(False))
+    return F.coalesce(there, F.lit(False))
 
 
 def unit(rows: pa.Array, size: int) -> np.ndarray:
@@ -152,18 +152,18 @@ def near_duplicate_groups(vectors: DataFrame, similarity: float = SIMILARITY) ->
     n_links counts the other vectors at ``similarity`` or more, component_id is
     the smallest vec_id reachable over links, and the vector that names its
     component is kept.  Vectors that are missing or zero or have missing or
-    non-finite components link with nothing, and neither do vectors of another
-    length than most.  Labels play no part.
+    non-finite components link with nothing.  Vectors link with those of their own
+    length; each length has an index of its own.  Labels play no part.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    sizes = rows.filter(usable("embedding")).groupBy(F.size("embedding").alias("size")).count()
-    common = sizes.orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    good = rows.filter(usable("embedding", common["size"]))
+    good = rows.filter(usable("embedding"))
     distinct = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    described = stored(describe(distinct, choose_pivots(distinct, common["size"])), "described-vectors")
-    found = stored(find_links(described, common["size"], similarity), "vector-links")
+    sizes = distinct.groupBy(F.size("embedding").alias("size")).count().filter("count > 1").orderBy("size").collect()
+    found = distinct.limit(0).select("vec_id", F.col("copies").alias("links"), F.col("vec_id").alias("other"))
+    for size in (r["size"] for r in sizes):
+        alike = distinct.filter(F.size("embedding") == size)
+        described = stored(describe(alike, choose_pivots(alike, size)), "described-vectors")
+        found = found.unionByName(stored(find_links(described, size, similarity), "vector-links"))
     parts = connected_components(found.select("vec_id", "other")).withColumnRenamed("node", "vec_id")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = (
@@ -174,7 +174,7 @@ def near_duplicate_groups(vectors: DataFrame, similarity: float = SIMILARITY) ->
             F.coalesce("component", "vec_id").alias("component"),
         )
     )
-    matched = rows.join(groups, usable("embedding", common["size"]) & (rows["embedding"] == groups["same"]), "left")
+    matched = rows.join(groups, usable("embedding") & (rows["embedding"] == groups["same"]), "left")
     component = F.coalesce("component", "vec_id")
     return matched.select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

@@ -34,6 +34,13 @@ def test_links_in_a_large_group_of_distinct_near_copies(spark):
         assert all(got[i] <= n for i, n in enumerate(links)) and sum(got.values()) >= 0.97 * links.sum() > 900_000
 
 
+def test_vectors_of_every_length_link(spark):
+    x = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.1], [5.0]]
+    for rows, want in ((x, [(1, 0), (1, 0), (0, 2), (2, 3), (2, 3), (2, 3), (0, 6)]), ([[0.0]], [(0, 0)])):
+        got = near_duplicate_groups(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+        assert [(r["n_links"], r["component_id"]) for r in got] == want
+
+
 def test_main_text_leaves_out_everything_else(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Home</a></nav>"
