@@ -5,8 +5,8 @@ put much text and punctuation on few paths, while menus and notices spread short
 pieces over others.  The ratios of text and punctuation per piece are smoothed
 along the page, fused and thresholded to find the content paths.  The element
 that holds most of their text is the article, and all its blocks are returned,
-short ones too.  Elements that declare themselves to be something else (menus,
-footers, adverts, forms, comments) never count.
+short ones too.  Elements that declare themselves to be something else (menus, footers, adverts, forms, comments) do not
+count, unless they turn out to be wrappers around the article.
 """
 
 from __future__ import annotations
@@ -45,32 +45,42 @@ NOT_CONTENT_NAMES = frozenset(
     "social search pagination pager toolbar widget copyright disclaimer complementary contentinfo hidden".split()
 )
 CONTAINERS = ("article", "main")
+WRAPPERS = ("form", "fieldset", "header")  # not content by themselves, but some pages are wrapped in one
+MENTIONED, NAMED, ALWAYS = 0.5, 0.9, 1.0  # an element with more than this share of a page's text is its wrapper, whatever it says
 
 
-def is_other(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element says that it is not part of an article: by its tag, class, id or role, or by being hidden."""
-    if tag in NOT_CONTENT or tag == "header" and not inside_article:
-        return True
+def is_other(tag: str, attributes: str, inside_article: bool) -> float:
+    """How surely an element says that it is not part of an article: by its tag, class, id or role, or by being hidden.
+
+    0 if it does not.  ``comments`` names what the element is, while
+    ``with-comments`` only mentions it and may describe the layout.
+    """
+    sure = 0.0
+    if tag in WRAPPERS and not (tag == "header" and inside_article):
+        sure = NAMED
+    elif tag in NOT_CONTENT:
+        return ALWAYS
     if not attributes or tag in ("html", "body", *CONTAINERS):
-        return False
+        return sure
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return ALWAYS
         if name in ("class", "id", "role"):
             words = {w.lower() for w in NAME.findall(value)}
-            if words & NOT_CONTENT_NAMES or "header" in words and not inside_article:
-                return True
-    return False
+            found = words & NOT_CONTENT_NAMES | (words & {"header"} if not inside_article else set())
+            if found:
+                sure = max(sure, MENTIONED if found.isdisjoint(value.lower().split()) else NAMED)
+    return sure
 
 
 class Page:
-    """A page's elements (parent, path) and its text pieces in page order."""
+    """A page's elements (parent, path, how surely they are something else) and its text pieces in page order."""
 
     def __init__(self, html: str):
-        self.parents, self.paths = [-1], [""]
+        self.parents, self.paths, self.sure = [-1], [""], [0.0]
         self.pieces: list[tuple[int, int, str]] = []  # (element, block, text)
-        stack, other, block, at = [(0, "")], None, 0, 0  # other: depth of the outermost element that is not content
+        stack, other, block, at = [(0, "")], None, 0, 0  # other: depth of the outermost element that is never content
 
         def close(depth: int) -> None:
             nonlocal other
@@ -110,13 +120,50 @@ class Page:
             self.parents.append(stack[-1][0])
             self.paths.append(f"{self.paths[stack[-1][0]]}/{tag}")
             stack.append((len(self.parents) - 1, tag))
-            if other is None and is_other(tag, found[3], inside):
+            self.sure.append(is_other(tag, found[3], inside) if other is None else 0.0)
+            if self.sure[-1] == ALWAYS:
                 other = len(stack) - 1
             if tag in RAW:
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
                 at = end.start() if end else len(html)
 
 
+def sums(page: Page, own: np.ndarray) -> np.ndarray:
+    """Each element's own number and those of all elements in it."""
+    total = own.tolist()
+    for element in range(len(total) - 1, 0, -1):  # parents come before their children
+        total[page.parents[element]] += total[element]
+    return np.array(total)
+
+
+def spread(page: Page, own: np.ndarray) -> np.ndarray:
+    """Which elements are marked or lie in a marked one."""
+    inside = own.tolist()
+    for element in range(1, len(inside)):
+        inside[element] = inside[element] or inside[page.parents[element]]
+    return np.array(inside, bool)
+
+
+def other_elements(page: Page) -> np.ndarray:
+    """Which elements are not content or lie in one that is not.
+
+    What an element says of itself does not count if it holds the page's
+    <main>, its only articles or nearly all of its text.
+    """
+    sure = np.array(page.sure)
+    if not sure.any():
+        return sure > 0
+    size = np.zeros(len(sure), np.int64)
+    for element, _, text in page.pieces:
+        size[element] += len(text.strip())
+    size = sums(page, size)
+    tags = [path.rpartition("/")[2] for path in page.paths]
+    mains, articles = (np.array([t == tag for t in tags]) & (size > 0) for tag in ("main", "article"))
+    lost = not ((mains | articles) & ~spread(page, sure > 0)).any()
+    wraps = (sums(page, mains) > 0) | (sums(page, articles) > 0) & lost | (size > sure * size[0])
+    return spread(page, (sure > 0) & ~wraps)
+
+
 def content_paths(pieces: list[tuple[str, str]]) -> set[str]:
     """The paths of (path, text) pieces whose smoothed and fused ratios stand out; one at least."""
     order = list(dict.fromkeys(path for path, _ in pieces))
@@ -138,7 +185,8 @@ def content_paths(pieces: list[tuple[str, str]]) -> set[str]:
 def main_text(html: str) -> str:
     """The article's blocks, one per line, references decoded and white space made single; empty if there is none."""
     page = Page(html)
-    pieces = [(element, block, unescape(text)) for element, block, text in page.pieces]
+    other = other_elements(page)
+    pieces = [(element, block, unescape(text)) for element, block, text in page.pieces if not other[element]]
     shown = [(page.paths[element], text) for element, _, text in pieces if not text.isspace()]
     if not shown:
         return ""

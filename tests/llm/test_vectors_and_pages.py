@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cinegrid.llm.main_text import extract
+from cinegrid.llm.main_text import extract, main_text
 from cinegrid.llm.pivots import near_duplicate_groups
 
 
@@ -52,3 +52,17 @@ def test_main_text_leaves_out_everything_else(spark):
     got = sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
     want = "A & B\nFirst bold text, with words.\nShort."
     assert got == [(1, want, len(want)), (2, "", 0), (3, "", 0), (4, "only text", 9), (5, "", 0), (5, "cut", 3)]
+
+
+LONG = "This is a long sentence of the article, with several words, commas and a full stop. " * 6
+LINE = LONG.strip()
+
+
+def test_wrappers_named_after_their_layout_keep_the_article():
+    side = "<div class='sidebar'><p>Other stories</p></div>"
+    for wrapper in ("div class='page has-sidebar'", "div class='no-sidebar'", "div id='header-fixed'", "div class='post with-comments'", "form id='all'"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><{wrapper}><{tag}><h1>Title</h1><p>{LONG}</p></{tag}>{side}</{wrapper.split()[0]}><p class='copyright'>us</p></body>"
+            assert main_text(page) == f"Title\n{LINE}"
+    comments = f"<div id='comments'><p>{LONG * 3}</p></div>"
+    assert main_text(f"<body><div class='with-comments'><p>{LONG}</p>{comments}</div></body>") == LINE
