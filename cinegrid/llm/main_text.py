@@ -3,9 +3,11 @@
 A page's text pieces are grouped by their path of tags from the root.  Articles
 put much text and punctuation on few paths, while menus and notices spread short
 pieces over others.  The ratios of text and punctuation per piece are smoothed
-along the page, fused and thresholded to find the content paths.  The element
-that holds most of their text is the article, and all its blocks are returned,
-short ones too.  Elements that declare themselves to be something else (menus, footers, adverts, forms, comments) do not
+along the page, fused and thresholded to find the content paths.  A declared
+article that holds most of their text is returned with all its blocks, short ones
+too.  On other pages it is the element around all of their text, with the
+headings and blocks beside it that are not lists of links.  Elements that declare
+themselves to be something else (menus, footers, adverts, forms, comments) do not
 count, unless they turn out to be wrappers around the article.
 """
 
@@ -46,6 +48,7 @@ NOT_CONTENT_NAMES = frozenset(
 )
 CONTAINERS = ("article", "main")
 WRAPPERS = ("form", "fieldset", "header")  # not content by themselves, but some pages are wrapped in one
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 MENTIONED, NAMED, ALWAYS = 0.5, 0.9, 1.0  # an element with more than this share of a page's text is its wrapper, whatever it says
 
 
@@ -193,28 +196,30 @@ def main_text(html: str) -> str:
     chosen = content_paths(shown)
     held = np.zeros(len(page.parents), np.int64)
     for element, _, text in pieces:
-        if page.paths[element] in chosen:
+        if page.paths[element] in chosen and not text.isspace():
             held[element] += len(text)
-    for element in range(len(held) - 1, 0, -1):  # parents come before their children
-        held[page.parents[element]] += held[element]
-    article = int(np.flatnonzero(held >= 0.8 * held[0])[-1])
-    names = page.paths[article].split("/")
-    if tops := [i for i, name in enumerate(names) if name in CONTAINERS]:
-        for _ in range(len(names) - 1 - tops[0]):
+    held = sums(page, held)
+    names = page.paths[int(np.flatnonzero(held >= 0.8 * held[0])[-1])].split("/")
+    declared = not set(CONTAINERS).isdisjoint(names)
+    article = int(np.flatnonzero(held >= (0.8 if declared else 1) * held[0])[-1])
+    if declared:
+        for _ in range(len(names) - 1 - min(i for i, name in enumerate(names) if name in CONTAINERS)):
             article = page.parents[article]
-    else:  # the parent of a paragraph or an inline element, not the element itself
-        while names[-1] in INLINE or names[-1] in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"):
-            article = page.parents[article]
-            names.pop()
-    inside = np.zeros(len(held), bool)
-    inside[article] = True
-    for element in range(article + 1, len(held)):
-        inside[element] = inside[page.parents[element]]
-    blocks: dict[int, list[str]] = {}
+    inside = spread(page, np.arange(len(held)) == article)
+    blocks: dict[int, list[tuple[int, str]]] = {}
     for element, block, text in pieces:
-        if inside[element]:
-            blocks.setdefault(block, []).append(text)
-    return "\n".join(line for parts in blocks.values() if (line := " ".join("".join(parts).split())))
+        if inside[element] or not declared:
+            blocks.setdefault(block, []).append((element, text))
+
+    def belongs(parts: list[tuple[int, str]]) -> bool:
+        """Whether a block lies in the article or, beside it, is more than links."""
+        if any(inside[element] or not PROSE.isdisjoint(page.paths[element].split("/")) for element, _ in parts):
+            return True
+        links = sum(len(text.strip()) for element, text in parts if "a" in page.paths[element].split("/"))
+        return 2 * links < sum(len(text.strip()) for _, text in parts)
+
+    kept = ("".join(text for _, text in parts) for parts in blocks.values() if belongs(parts))
+    return "\n".join(line for text in kept if (line := " ".join(text.split())))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -58,6 +58,18 @@ LONG = "This is a long sentence of the article, with several words, commas and a
 LINE = LONG.strip()
 
 
+def test_pages_without_a_declared_article_keep_all_its_parts():
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/b'>About us</a></li></ul></div>"
+    bodies = {
+        f"<div><h1>Title</h1><p>Lead</p><div>{LONG}</div></div>": ["Title", "Lead", LINE],
+        f"<div><h1>Title</h1><ul><li>{LONG}</li><li>{LONG}</li></ul><p>End.</p></div>": ["Title", LINE, LINE, "End."],
+        f"<div><p>Lead</p><table><tr><td>{LONG}</td></tr></table></div>": ["Lead", LINE],
+        f"<div><section><p>{LONG * 6}</p></section><section><p>{LONG}</p></section></div>": [" ".join([LINE] * 6), LINE],
+    }
+    for body, want in bodies.items():
+        assert main_text(f"<body>{menu}{body}<footer>us</footer></body>").split("\n") == want
+
+
 def test_wrappers_named_after_their_layout_keep_the_article():
     side = "<div class='sidebar'><p>Other stories</p></div>"
     for wrapper in ("div class='page has-sidebar'", "div class='no-sidebar'", "div id='header-fixed'", "div class='post with-comments'", "form id='all'"):
