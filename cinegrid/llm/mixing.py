@@ -111,19 +111,21 @@ def source_plan(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_E
     return sizes, stored(plan(sizes, fill(sources, share, max_epochs), seed), "mixing-plan")
 
 
-def mix(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_EPOCHS, seed: int = SEED, copy: str | None = None) -> DataFrame:
     """The mixture: every document of ``docs`` as many times as its source's plan takes it, all columns kept.
 
     Documents without a source form a source of their own.  Documents without
     words (missing or blank texts) are taken like the others of their source,
     and not at all if the whole source has no words.  Rows that repeat a doc_id
-    are taken equally often.
+    are taken equally often.  ``copy`` names a column to hold the number of each
+    copy of a document, from 1.
     """
     goals = source_plan(docs, share, max_epochs, seed)[1].withColumnRenamed("source", "plan_source")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").alias("own_source"))  # no column's name can clash
     joined = rows.join(goals, F.col("own_source").eqNullSafe(F.col("plan_source"))).select("row", times(seed).alias("times"))
     repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))
-    return joined.filter("times > 0").select("row", repeats).select("row.*")
+    taken = joined.filter("times > 0").select("row", repeats.alias("number"))
+    return taken.select(F.col("row").withField(f"`{copy}`", F.col("number")).alias("row") if copy else "row").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 Encoding starts from single characters and keeps merging the neighbours that
 form the best-scored piece, the leftmost first among equals.  With dropout, a
-keyed hash of a candidate merge's place decides whether it is passed over, so a
-word is cut in different ways in different documents, yet a rerun with the same
-seed gives the same ids.  All segmentations decode to the same
-text.
+keyed hash of a candidate merge's place decides whether it is passed over.  The
+key comes from the document, its copy and the word's place in it, so every
+occurrence of a word is cut anew, yet a rerun with the same seed gives the same
+ids.  All segmentations decode to the same text.
 
 Pieces never reach over a space or line break, so a text is encoded word by
-word, and each task encodes each (word, variant) once for many occurrences.
+word.  Each task remembers how words are cut when no merge is passed over, and
+only merges those occurrences again in which one is.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 from cinegrid.llm.common import documents, slices, texts
 
 DROPOUT = 0.1
-VARIANTS = 4  # ways in which dropout may cut the same word
 SEED = 17
-CACHED_WORDS = 150_000  # encoded words that a task remembers of each variant
+CACHED_WORDS = 150_000  # encoded words that a task remembers
+COPY_STEP = 0xD6E8FEB86659FD93  # how far apart the keys of a document's copies are
 SHORT = 40  # characters up to which words are encoded many at once
 SPACE = "▁"  # how pieces write a space
 NEVER = np.int32(2**31 - 1)
 NO_SYMBOL = -(2**30)
+NO_PAIR = -(2**63)
+SLOT_BITS = 20  # the hash table of merges has 2 to this power slots
 WORDS = re.compile(r" *[^ \n]+| +|\n")
 
 
@@ -72,6 +74,12 @@ class Pieces:
         )
         pairs, made, ranks = zip(*merges)
         self.pairs, self.made, self.ranks = np.array(pairs, np.int64), np.array(made, np.int64), np.array(ranks, np.int32)
+        self.slots = np.full(1 << SLOT_BITS, len(merges), np.int32)  # where each pair is in the table, by hash
+        for i, at in enumerate(self.slot(self.pairs).tolist()):
+            while self.slots[at] < len(merges):
+                at = (at + 1) % len(self.slots)
+            self.slots[at] = i
+        self.pairs, self.made, self.ranks = np.append(self.pairs, NO_PAIR), np.append(self.made, 0), np.append(self.ranks, NEVER)
         self.of_point = np.full(0x110000, -1, np.int32)
         for char, symbol in self.symbols.items():
             if len(char) == 1 and char != SPACE:
@@ -79,11 +87,21 @@ class Pieces:
         self.of_point[ord(" ")] = self.symbols[SPACE]
         self.spelled = {s: tuple(self.bytes[b] for b in c.encode()) for c, s in self.symbols.items() if s >= size}
 
+    @staticmethod
+    def slot(pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
     def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that each two symbols form and its rank, ``NEVER`` if they form none."""
-        pairs = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return self.made[at], np.where(self.pairs[at] == pairs, self.ranks[at], NEVER)
+        pairs = (left << 32 | right).ravel()
+        slot = self.slot(pairs)
+        at = self.slots[slot]
+        open_ = np.flatnonzero((at < len(self.pairs) - 1) & (self.pairs[at] != pairs))
+        while len(open_):  # another pair has the slot, so the next one is tried
+            slot[open_] = (slot[open_] + 1) % len(self.slots)
+            at[open_] = found = self.slots[slot[open_]]
+            open_ = open_[(found < len(self.pairs) - 1) & (self.pairs[found] != pairs[open_])]
+        return self.made[at].reshape(left.shape), self.ranks[at].reshape(left.shape)
 
     def start(self, word: str) -> list[int]:
         """One symbol per character; -1 - code point for those that no piece has and for the space sign itself."""
@@ -106,10 +124,15 @@ class Pieces:
         return raw.decode("utf-8", "replace")[1:]  # the first space was put there by the encoder
 
 
-def kept(keys: np.ndarray, left: np.ndarray, middle: np.ndarray, right: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the candidates that join [left, middle) and [middle, right) of a word take part, by keyed hash."""
+def places_of(left: np.ndarray, middle: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of the places of the candidates that join [left, middle) and [middle, right) of a word."""
     place = (left.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ right.astype(np.uint64)
-    return mixed(keys ^ mixed(place + np.uint64(1))) >= np.uint64(int(dropout * (2**64 - 1)))
+    return mixed(place + np.uint64(1))
+
+
+def kept(keys: np.ndarray, places: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the candidates at hashed places take part, by the keys of their words."""
+    return mixed(keys ^ places) >= np.uint64(int(dropout * (2**64 - 1)))
 
 
 def merge_long(pieces: Pieces, word: str, key: int, dropout: float) -> list[int]:
@@ -127,7 +150,7 @@ def merge_long(pieces: Pieces, word: str, key: int, dropout: float) -> list[int]
             return
         stop = np.array([ends[i] for i in right.tolist()], np.int64)
         made, ranks = pieces.look_up(np.array([symbols[i] for i in left.tolist()], np.int64), np.array([symbols[i] for i in right.tolist()], np.int64))
-        take = (ranks != NEVER) & kept(keys, left, right, stop, dropout)
+        take = (ranks != NEVER) & kept(keys, places_of(left, right, stop), dropout)
         for item in zip(ranks[take].tolist(), left[take].tolist(), right[take].tolist(), stop[take].tolist(), made[take].tolist()):
             heapq.heappush(agenda, item)
 
@@ -144,11 +167,12 @@ def merge_long(pieces: Pieces, word: str, key: int, dropout: float) -> list[int]
     return pieces.ids([s for i, s in enumerate(symbols) if not gone[i]])
 
 
-def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float) -> list[list[int]]:
+def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float, seen: list | None = None) -> list[list[int]]:
     """Encode many words of about equal length together, one merge in each per step.
 
     Every word is a row.  A merge puts the new symbol in the left one's column and
-    unlinks the right one, so a column is also the place in the word.
+    unlinks the right one, so a column is also the place in the word.  ``seen``
+    gets the candidates that came up, as arrays of word numbers and hashed places.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     width = int(sizes.max()) + 1  # the last column stands for the word's end
@@ -160,20 +184,28 @@ def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: flo
     after, before = np.minimum(places + 1, sizes[:, None]).ravel(), (places - 1).ravel()
     keys = keys.astype(np.uint64)
 
-    def candidates(first, second, key, left, middle, right):
+    def candidates(first, second, line, left, middle, right):
         made, ranks = pieces.look_up(first, second)
-        return made, np.where(kept(key, left, middle, right, dropout), ranks, NEVER) if dropout else ranks
+        if dropout or seen is not None:
+            there = np.nonzero(ranks != NEVER)
+            line, left, middle, right = (np.broadcast_to(x, ranks.shape)[there] for x in (line, left, middle, right))
+            places = places_of(left, middle, right)
+            if seen is not None:
+                seen.append((line, places))
+            if dropout:
+                ranks[there] = np.where(kept(keys[line], places, dropout), ranks[there], NEVER)
+        return made, ranks
 
     made, ranks = np.zeros_like(symbols), np.full(symbols.shape, NEVER, np.int32)
     ends = np.minimum(places[:, :-1] + 2, sizes[:, None])
-    made[:, :-1], ranks[:, :-1] = candidates(symbols[:, :-1], symbols[:, 1:], keys[:, None], places[:, :-1], places[:, 1:], ends)
+    made[:, :-1], ranks[:, :-1] = candidates(symbols[:, :-1], symbols[:, 1:], np.arange(len(words))[:, None], places[:, :-1], places[:, 1:], ends)
     symbols, made, alive, rows = symbols.ravel(), made.ravel(), alive.ravel(), np.arange(len(words))
     while len(rows):
         best = ranks.argmin(axis=1)
         busy = ranks[np.arange(len(rows)), best] != NEVER
         if not busy.all():
             rows, ranks, best = rows[busy], ranks[busy], best[busy]
-        line, base, key = np.arange(len(rows)), rows * width, keys[rows]
+        line, base = np.arange(len(rows)), rows * width
         left = base + best
         gone = after[left]
         right = after[base + gone]
@@ -187,7 +219,7 @@ def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: flo
             (previous, first, symbols[left], best, right),
             (best, symbols[left], symbols[base + right], right, after[base + right]),
         ):
-            made[base + at], ranks[line, at] = candidates(a, b, key, at, middle, end)
+            made[base + at], ranks[line, at] = candidates(a, b, rows, at, middle, end)
     lengths = alive.reshape(-1, width).sum(axis=1)
     final = symbols[alive]
     flat, stops = final.tolist(), np.cumsum(lengths)
@@ -199,66 +231,102 @@ def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: flo
     return parts
 
 
-def encode_words(pieces: Pieces, words: list[str], variant: int, seed: int, dropout: float) -> list[list[int]]:
-    """Ids of words; the variant and the seed only matter with dropout."""
-    keys = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64)
-    keys = mixed(keys ^ mixed(np.array([seed * VARIANTS + variant], np.uint64)))
+def encode_words(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float, seen: list | None = None) -> list[list[int]]:
+    """Ids of words; the keys only matter with dropout.  ``seen`` gets the candidates of words up to ``SHORT``."""
     out: list[list[int]] = [[]] * len(words)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
     short = order[: np.searchsorted(sizes[order], SHORT, side="right")]
     for at in range(0, len(short), 4096):
-        part = short[at : at + 4096].tolist()
-        for i, ids in zip(part, merge_short(pieces, [words[i] for i in part], keys[part], dropout)):
+        part, own = short[at : at + 4096], None if seen is None else []
+        for i, ids in zip(part.tolist(), merge_short(pieces, [words[i] for i in part.tolist()], keys[part], dropout, own)):
             out[i] = ids
+        if own:
+            seen += [(part[line], places) for line, places in own]
     for i in order[len(short) :].tolist():
         out[i] = merge_long(pieces, words[i], int(keys[i]), dropout)
     return out
 
 
-def encode_texts(pieces: Pieces, rows: list[tuple[int, str]], seed: int, dropout: float, cache: list[dict]) -> list[list[int]]:
-    """Ids of each (document key, text); the key chooses the variant in which the text's words are cut.
+class Known:
+    """Words as they are cut without dropout, and the hashed places of the candidates that come up on the way."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = {}
+        self.ids: list[list[int]] = []
+        self.starts, self.places = np.zeros(1, np.int64), np.zeros(0, np.uint64)
+
+    def learn(self, pieces: Pieces, words: list[str]) -> None:
+        seen: list[tuple[np.ndarray, np.ndarray]] = []
+        self.numbers.update(zip(words, range(len(self.ids), len(self.ids) + len(words))))
+        self.ids += encode_words(pieces, words, np.zeros(len(words), np.uint64), 0.0, seen)
+        line, places = map(np.concatenate, zip(*seen)) if seen else (np.zeros(0, np.int64), self.places[:0])
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.bincount(line, minlength=len(words))))
+        self.places = np.append(self.places, places[np.argsort(line, kind="stable")])
+
+    def passed_over(self, numbers: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+        """Which occurrences of words have a candidate that is passed over."""
+        counts = self.starts[numbers + 1] - self.starts[numbers]
+        ends = np.cumsum(counts)
+        which = np.repeat(np.arange(len(numbers)), counts)
+        at = np.arange(len(which)) + np.repeat(self.starts[numbers] - ends + counts, counts)
+        out = np.zeros(len(numbers), bool)
+        out[which[~kept(keys[which], self.places[at], dropout)]] = True
+        return out
 
-    ``cache`` has a dictionary for each variant.
-    """
-    found: list[list[tuple[int, list[str]]]] = [[] for _ in cache]
-    for at, (key, text) in enumerate(rows):
-        found[zlib.crc32(b"%d" % key) % len(cache)].append((at, WORDS.findall(" " + text)))
-    out: list[list[int]] = [[]] * len(rows)
-    for variant, (known, part) in enumerate(zip(cache, found)):
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        if new := list({w for _, words in part for w in words if w not in known}):
-            known.update(zip(new, encode_words(pieces, new, variant, seed, dropout)))
-        for at, words in part:
-            out[at] = list(chain.from_iterable(map(known.__getitem__, words)))
-    return out
+
+def encode_texts(pieces: Pieces, rows: list[tuple[int, str]], seed: int, dropout: float, known: Known) -> list[list[int]]:
+    """Ids of each (document key, text); the key, the seed and a word's place in the text choose the merges passed over."""
+    found = [WORDS.findall(" " + text) for _, text in rows]
+    words = list(chain.from_iterable(found))
+    if len(known.ids) > CACHED_WORDS:
+        known.__init__()
+    if new := list({w for w in words if w not in known.numbers}):
+        known.learn(pieces, new)
+    numbers = np.fromiter(map(known.numbers.__getitem__, words), np.int64, len(words))
+    parts = list(map(known.ids.__getitem__, numbers.tolist()))
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    ends = np.cumsum(counts)
+    if dropout:
+        texts_keys = mixed(np.array([key % 2**64 for key, _ in rows], np.uint64) ^ mixed(np.array([seed], np.uint64)))
+        place = np.arange(len(words)) - np.repeat(ends - counts, counts) + 1
+        keys = mixed(np.repeat(texts_keys, counts) + place.astype(np.uint64))
+        long = np.fromiter(map(len, words), np.int64, len(words)) > SHORT
+        again = np.flatnonzero(long | known.passed_over(numbers, keys, dropout))
+        for i, ids in zip(again.tolist(), encode_words(pieces, [words[i] for i in again.tolist()], keys[again], dropout)):
+            parts[i] = ids
+    return [list(chain.from_iterable(parts[end - n : end])) for end, n in zip(ends.tolist(), counts.tolist())]
 
 
 def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = SEED, decode: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = SEED, decode: bool = False, copy: str | None = None
+) -> DataFrame:
     """``doc_id, token_ids`` of every row of ``docs``; with ``decode`` also ``decoded``, the text made of the ids.
 
     Whole texts are encoded.  A missing text gives no ids, like an empty one,
     and an empty text is a single space piece in the model's own terms, which is
-    left out here.  Repeated rows get equal ids.
+    left out here.  ``copy`` names a column that numbers the copies of a document,
+    so that each is cut in its own way; rows equal in it too get equal ids.
     """
     pieces = Pieces(model_file)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: list[dict] = [{} for _ in range(VARIANTS if dropout else 1)]
+        known = Known()
         for part in slices(batches, 256):
-            rows = list(zip((i or 0 for i in part["doc_id"].to_pylist()), texts(part["text"])))
-            ids = [i if t else [] for i, (_, t) in zip(encode_texts(pieces, rows, seed, dropout, cache), rows)]
+            keys = ((i or 0) + (n or 0) * COPY_STEP for i, n in zip(part["doc_id"].to_pylist(), part["copy"].to_pylist()))
+            rows = list(zip(keys, texts(part["text"])))
+            ids = [i if t else [] for i, (_, t) in zip(encode_texts(pieces, rows, seed, dropout, known), rows)]
             columns = [part["doc_id"], pa.array(ids, pa.list_(pa.int32()))]
             if decode:
                 columns.append(pa.array([pieces.decode(i) for i in ids], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"][: len(columns)])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    number = (F.col(copy) if copy else F.lit(0)).cast("long").alias("copy")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), number).mapInArrow(
         work, "doc_id long, token_ids array<int>" + ", decoded string" * decode
     )
 

@@ -32,12 +32,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    return mixing.mix(docs)
+    return mixing.mix(docs, copy="copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the texts as piece ids: doc_id and token_ids."""
-    return pieces.encode(docs, pieces.model_path())
+    """Encode the texts as piece ids, each copy of a document in its own way: doc_id and token_ids."""
+    return pieces.encode(docs, pieces.model_path(), copy="copy")
 
 
 STAGES = [
