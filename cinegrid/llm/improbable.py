@@ -110,8 +110,8 @@ def digests(bodies: list[str], ranks: np.ndarray) -> list[np.ndarray]:
     for end, r in zip(ends.tolist(), raw):
         room[end - len(r) : max(end - len(r), end - NEED + 1)] = True
     found = votes(data, room, ranks)
-    for end, r in zip(ends.tolist(), raw):  # a short text may have no window with enough votes, then its best one counts
-        if NEED <= len(r) < NEED + 4 * NEIGHBOURHOOD and (own := found[end - len(r) : end]).max() < POPULARITY:
+    for end, r in zip(ends.tolist(), raw):  # a short or repetitive text may have no window with enough votes, then its best one counts
+        if len(r) >= NEED and (own := found[end - len(r) : end]).max() < POPULARITY:
             own[own.argmax()] = POPULARITY
     chosen = np.flatnonzero(found >= POPULARITY)
     keys = features(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen]) if len(chosen) else np.array([], np.uint64)
