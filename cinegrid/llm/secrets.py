@@ -4,7 +4,8 @@ Fixed patterns catch well-known forms: credentials assigned to a telling name,
 cloud access keys, long hexadecimal strings.  A small lexer goes further.  It
 reads every ``name = literal`` and ``name: literal`` pair, follows names that
 are assigned from other names back to the literal, and scores a literal by how
-sensitive the names are that it ends up in and by how random it looks.
+sensitive the names are that it ends up in and by how random it looks.  A quoted
+literal under a name that surely holds a secret counts however plain it looks.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ SENSITIVE = {
     "signing": 0.4, "encryption": 0.4, "api": 0.4, "client": 0.2, "session": 0.3, "bearer": 0.8, "salt": 0.6,
 }
 THRESHOLD = 1.4  # least sum of the name's and the literal's score
+SHORTEST = 6  # characters from which a quoted literal counts by its name alone
 
 
 class Span(NamedTuple):
@@ -85,9 +87,9 @@ def name_before(text: str, at: int) -> str:
     return text[start:end]
 
 
-def named_literals(text: str) -> Iterator[tuple[str, int, int]]:
-    """(name, start, end) of every literal and every name it reaches, constants followed through names."""
-    constants: dict[str, tuple[int, int]] = {}
+def named_literals(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """(name, start, end, quoted) of every literal and every name it reaches, constants followed through names."""
+    constants: dict[str, tuple[int, int, bool]] = {}
     after = 0
     for operator in OPERATOR.finditer(text):
         at, end = operator.span()
@@ -98,12 +100,13 @@ def named_literals(text: str) -> Iterator[tuple[str, int, int]]:
         if not found:
             continue
         start, end = found.span(found.lastindex)
+        quoted = found.lastindex < 3
         if found.lastindex == 3 and (held := constants.get(found[3])):
-            start, end = held
-        elif found.lastindex < 3:
+            start, end, quoted = held
+        elif quoted:
             after = found.end()  # signs inside a quoted literal assign nothing
-        constants[name] = (start, end)
-        yield name, start, end
+        constants[name] = (start, end, quoted)
+        yield name, start, end, quoted
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -117,9 +120,13 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span("hex", *m.span(), *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         values = {(s.value_start, s.value_end) for s in found}
-        for name, start, end in named_literals(text):
+        for name, start, end, quoted in named_literals(text):
             sensitive = name_score(name)
-            if sensitive and (start, end) not in values and sensitive + literal_score(text[start:end]) >= THRESHOLD:
+            if not sensitive or (start, end) in values:
+                continue
+            value = text[start:end]
+            by_name = quoted and sensitive >= 1 and len(value.strip()) >= SHORTEST and not PLACEHOLDER.fullmatch(value)
+            if by_name or sensitive + literal_score(value) >= THRESHOLD:
                 values.add((start, end))
                 found.append(Span("literal", start, end, start, end))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
