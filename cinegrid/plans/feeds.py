@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +13,12 @@ from pyspark.sql import types as T
 from cinegrid.operators import conform, lookup, merge, scoring
 from cinegrid.operators.enrich import catalog_extract, enrich
 from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, EXTRACT, GATE, SCORED_STAGE_COLUMNS, struct
-from cinegrid.session import work_folder
+from cinegrid.functions.text import unicode_trim
+from cinegrid.session import stored, work_folder
 from cinegrid.sources import sinks, tables
+from cinegrid.sources.day_store import DayStore
 from cinegrid.sources.literal_lines import parse_stage, split_parsed
-from cinegrid.sources.responses import ingest_responses
+from cinegrid.sources.responses import ingest_responses, page_health, repeated_keys_allowed
 
 log = logging.getLogger(__name__)
 DAY = "processed_date"
@@ -38,6 +39,7 @@ class FeedInputs:
     tmdb: DataFrame
     id_links: DataFrame
     genre_codes: DataFrame
+    within: Column | None = None  # the day range, as a predicate on processed_date
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, days: Column | None = None) -> FeedInputs:
@@ -45,12 +47,17 @@ class FeedInputs:
         imdb, tmdb = tables.imdb_titles(spark, root), tables.tmdb_titles(spark, root)
         if days is not None:
             imdb, tmdb = imdb.filter(days), tmdb.filter(days)
-        return cls(imdb, tmdb, tables.id_links(spark, root), tables.genre_codes(spark, root))
+        return cls(imdb, tmdb, tables.id_links(spark, root), tables.genre_codes(spark, root), days)
 
     def days(self) -> DataFrame:
         """Days present in either landed feed."""
         return self.imdb.select(DAY).union(self.tmdb.select(DAY)).distinct()
 
+    def days_to_replace(self, held: DataFrame) -> DataFrame:
+        """The landed days, and those of the ``held`` days in the range that are not landed any more."""
+        gone = held if self.within is None else held.filter(self.within)
+        return self.days().union(gone.select(DAY)).distinct()
+
 
 def clean_imdb_frame(inp: FeedInputs, collapse_copies: bool = True) -> DataFrame:
     """Clean IMDb rows of the inputs (see ``conform.clean_imdb``)."""
@@ -85,23 +92,32 @@ def merged_frame(inp: FeedInputs, legacy: bool = False) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, root: str, feed: str, out: str | None) -> DataFrame:
-    out = out or work_folder(spark, f"ingest_{feed.lower()}")
-    ing = ingest_responses(tables.feed_responses(spark, root), feed)
-    sinks.write_parquet_by_day(ing.quarantine, os.path.join(out, "quarantine"))
-    sinks.write_parquet_by_day(ing.records, os.path.join(out, "raw"))
-    return sinks.read_parquet_by_day(spark, os.path.join(out, "raw"), ing.records.schema)
+    store = DayStore(spark, out or work_folder(spark, f"ingest_{feed.lower()}"))
+    responses = tables.feed_responses(spark, root)
+    with repeated_keys_allowed(spark):
+        ing = ingest_responses(responses, feed)
+        store.stage("quarantine", ing.quarantine)
+        store.stage("raw", ing.records)
+    store.publish(responses.filter(F.col("feed") == feed).select(DAY).distinct())
+    return store.read("raw", ing.records.schema)
 
 
 def ingest_imdb_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """IMDb most-popular responses -> raw records, written per day; returns them."""
+    """IMDb most-popular responses -> raw records; every day with responses replaces its earlier records."""
     return _ingest(spark, root, "IMDB", out)
 
 
 def ingest_tmdb_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """TMDB trending pages -> raw records, written per day; returns them."""
+    """TMDB trending pages -> raw records; every day with responses replaces its earlier records."""
     return _ingest(spark, root, "TMDB", out)
 
 
+def feed_page_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, day and page: fetch attempts, failures by status and whether a usable response arrived."""
+    with repeated_keys_allowed(spark):
+        return stored(page_health(tables.feed_responses(spark, root)), "page-health")
+
+
 def read_literal_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landed dict-literal lines -> typed records of both feeds; bad lines quarantined.
 
@@ -271,50 +287,58 @@ def row_count_gate(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def run_daily(spark: SparkSession, root: str, out: str, days: Column | None = None) -> DataFrame:
-    """The whole daily job for the days matching ``days`` (all landed days if None).
-
-    Under ``out`` it writes, each partitioned by day and replacing only the
-    days it runs: the merged catalog (before the gate), the gate, the history
-    (passing days, genres as list text) and the BI extract; then it
-    republishes the latest snapshot.  The merged stage is the one lineage cut:
-    the gate, the history and the extract all read it back instead of
-    recomputing the merge.  Returns the enriched rows of the days run.
+    """The whole daily job for the landed days matching ``days`` (all if None), see ``run_inputs``."""
+    return run_inputs(spark, FeedInputs.load(spark, root, days), out)
+
+
+def run_inputs(spark: SparkSession, inp: FeedInputs, out: str) -> DataFrame:
+    """The whole daily job for the days of ``inp``.
+
+    Four tables under ``out`` hold each day's merged catalog (before the gate), its
+    gate, its history (only if it passed, genres as list text) and its BI extract.
+    They are replaced together, by nothing where a day has no rows any more; then
+    the latest snapshot is published again.  Returns the enriched rows of the days.
     """
     from cinegrid.plans.history import publish_latest
 
-    inp = FeedInputs.load(spark, root, days)
-    run = uuid.uuid4().hex
-    sinks.write_parquet_by_day(merged_frame(inp).withColumn("run", F.lit(run)), os.path.join(out, "merged"))
-    # A day that now has no rows keeps its old folder; only this run's rows count, so it fails the gate.
-    fresh = sinks.read_parquet_by_day(spark, os.path.join(out, "merged"), T.StructType([*CATALOG, T.StructField("run", T.StringType())]))
-    sinks.write_parquet_by_day(merge.row_count_gate(fresh.filter(F.col("run") == run), inp.days()), os.path.join(out, "gate"))
-    alert_failing_days(stage_gate(spark, out, days))
-    passing = stage_passing(spark, out, days)
-    sinks.write_parquet_by_day(
-        passing.withColumn("genres", sinks.genres_to_list_text("genres")), os.path.join(out, "history")
-    )
-    sinks.write_parquet_by_day(catalog_extract(enrich(passing)), os.path.join(out, "extract"))
-    publish_latest(sinks.read_parquet_by_day(spark, os.path.join(out, "extract"), EXTRACT), os.path.join(out, "latest"))
+    store = DayStore(spark, out)
+    days = stored(inp.days_to_replace(store.days("merged")), "days")
+    merged = store.stage("merged", merged_frame(inp))
+    gate = store.stage("gate", merge.row_count_gate(merged, days), folders=False)
+    alert_failing_days(gate)
+    passing = merge.passing_rows(merged, gate)
+    store.stage("history", passing.withColumn("genres", sinks.genres_to_list_text("genres")))
+    store.stage("extract", catalog_extract(enrich(passing)))
+    store.publish(days)
+    publish_latest(store.read("extract", EXTRACT), os.path.join(out, "latest"))
     return enrich(passing).select(*ENRICHED_COLUMNS)
 
 
-def stage_merged(spark: SparkSession, out: str, days: Column | None = None) -> DataFrame:
-    """The written merged stage of a daily run, optionally for some days."""
-    merged = sinks.read_parquet_by_day(spark, os.path.join(out, "merged"), CATALOG)
-    return merged if days is None else merged.filter(days)
-
-
 def stage_gate(spark: SparkSession, out: str, days: Column | None = None) -> DataFrame:
-    """The written gate of a daily run, optionally for some days."""
-    gate = sinks.read_parquet_by_day(spark, os.path.join(out, "gate"), GATE)
-    return gate if days is None else gate.filter(days)
+    """The current gate of the daily runs under ``out``, optionally for some days."""
+    return DayStore(spark, out).read("gate", GATE, days)
 
 
 def stage_passing(spark: SparkSession, out: str, days: Column | None = None) -> DataFrame:
-    """Merged rows of a daily run's days that passed the gate."""
-    return merge.passing_rows(stage_merged(spark, out, days), stage_gate(spark, out, days))
+    """Current merged rows of the days under ``out`` that passed the gate."""
+    return merge.passing_rows(DayStore(spark, out).read("merged", CATALOG, days), stage_gate(spark, out, days))
 
 
 def daily_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Raw feeds and lookups to the gated, merged, scored and enriched catalog."""
     return run_daily(spark, root, out or work_folder(spark, "daily"))
+
+
+def catalog_from_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole daily job from the landed API responses themselves.
+
+    Their raw records take the place of the landed record tables, in the order of
+    their pages and places on them.  Records without an id are left out.
+    """
+    out = out or work_folder(spark, "responses")
+    place = F.col("page").cast("bigint") * (1 << 32) + F.col("position")
+    raw = [
+        job(spark, root, os.path.join(out, feed)).withColumn("ingest_seq", place).filter(F.length(unicode_trim(F.col("id").cast("string"))) > 0)
+        for feed, job in (("imdb", ingest_imdb_responses), ("tmdb", ingest_tmdb_responses))
+    ]
+    return run_inputs(spark, FeedInputs(*raw, tables.id_links(spark, root), tables.genre_codes(spark, root)), os.path.join(out, "daily"))

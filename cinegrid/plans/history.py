@@ -17,9 +17,10 @@ from cinegrid.operators.enrich import catalog_extract, enriched_catalog
 from cinegrid.operators.quality import check_required_columns as required_nulls
 from cinegrid.operators.enrich import enrich
 from cinegrid.plans.feeds import FeedInputs, merged_frame, run_daily, stage_passing
-from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED, ENRICHED_COLUMNS, HISTORY
+from cinegrid.schemas import CATALOG_COLUMNS, ENRICHED_COLUMNS, HISTORY
 from cinegrid.session import stored, work_folder
 from cinegrid.sources import sinks, tables
+from cinegrid.sources.day_store import DayStore
 
 DAY = "processed_date"
 BACKFILL_FROM = "2025-01-01"
@@ -82,31 +83,20 @@ def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     return required_nulls(tables.catalog_history(spark, root))
 
 
-def load_history(spark: SparkSession, merged: DataFrame, gate: DataFrame, history_path: str) -> None:
-    """Replace the history partitions of the days that pass the gate with their merged rows."""
-    passing = merge.passing_rows(merged, gate)
-    sinks.write_parquet_by_day(passing.withColumn("genres", sinks.genres_to_list_text("genres")), history_path)
-
-
 def load_catalog_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load each passing day's merged catalog into the history, replacing that day.
+    """Load each passing day's merged catalog into the history, replacing that day; returns the history.
 
-    The history under ``out/history`` is created from the stored history
-    (``catalog_history``) when absent.  Returns the history read back.
+    Loaded days are kept under ``out``; all others are read where they are, in
+    ``catalog_history``.  A day that fails the gate, or has no rows any more, shows
+    its stored rows again.
     """
-    out = out or work_folder(spark, "history_load")
-    history_path = os.path.join(out, "history")
-    complete = os.path.join(out, "history_complete")
-    if not _exists(spark, complete):  # written last, so a copy that was stopped half-way is made again
-        sinks.write_parquet_by_day(tables.catalog_history(spark, root).select(*HISTORY.fieldNames()), history_path)
-        spark.range(1).write.mode("overwrite").parquet(complete)
-    inp = FeedInputs.load(spark, root)
-    merged_path = os.path.join(out, "merged")
-    sinks.write_parquet_by_day(merged_frame(inp), merged_path)
-    merged = sinks.read_parquet_by_day(spark, merged_path, CATALOG)
-    gate = merge.row_count_gate(merged, inp.days())
-    load_history(spark, merged, gate, history_path)
-    return read_history(spark, history_path)
+    store, inp = DayStore(spark, out or work_folder(spark, "history_load")), FeedInputs.load(spark, root)
+    merged = store.stage("merged", merged_frame(inp))
+    gate = stored(merge.row_count_gate(merged, inp.days_to_replace(store.days("history"))), "gate")
+    store.stage("history", merge.passing_rows(merged, gate).withColumn("genres", sinks.genres_to_list_text("genres")))
+    store.publish(gate.filter("passed"), withdrawn=gate.filter("NOT passed"))
+    kept = tables.catalog_history(spark, root).select(*HISTORY.fieldNames()).join(F.broadcast(store.days("history")), DAY, "left_anti")
+    return read_history(spark, kept.union(store.read("history", HISTORY)))
 
 
 def load_history_jdbc(spark: SparkSession, root: str, url: str | None = None, table: str = "catalog_history") -> DataFrame:
@@ -206,8 +196,6 @@ def backfill_catalog_range(
         chunk = todo[i : i + chunk_days]
         run_daily(spark, root, out, F.col(DAY).isin(*chunk))
         spark.createDataFrame([(d,) for d in chunk], f"{DAY} date").write.mode("append").parquet(progress)
-    if not _exists(spark, os.path.join(out, "gate")):
-        return spark.createDataFrame([], ENRICHED)
     return enrich(stage_passing(spark, out, rng)).select(*ENRICHED_COLUMNS)
 
 

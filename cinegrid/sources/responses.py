@@ -9,18 +9,18 @@ bodies are returned separately for quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinegrid.schemas import IMDB_RECORD, TMDB_RECORD
 
 DAY = "processed_date"
-# The parser ignores text after the first JSON value, so the last character is checked apart.
-_ENDS_ARRAY = r"\][ \t\r\n]*$"
-_ENDS_OBJECT = r"\}[ \t\r\n]*$"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # Types that a JSON value may have for a declared field type.
 _JSON_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL"}
@@ -41,13 +41,32 @@ def _typed(value: Column, path: str, kind: T.DataType) -> Column:
     return F.when(found.rlike(f"^({_JSON_KINDS[name]})"), F.try_variant_get(value, path, name))
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside accept objects that repeat a key, as JSON does; the last value counts."""
+    before = spark.conf.get(REPEATED_KEYS, None)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before) if before is not None else spark.conf.unset(REPEATED_KEYS)
+
+
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as a variant if all of it is one JSON value, else null.
+
+    The parser ignores what follows the first value.  So the text is read once as
+    the only item of a list and once as that of an object: no text but a single
+    value can stand in both places.
+    """
+    item = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
+    return F.when(F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull(), item)
+
+
 def _parse(responses: DataFrame, feed: str) -> tuple[DataFrame, Column]:
     """Responses of one feed with ``_items``: the parsed record list or null."""
-    body = F.col("body")
-    if feed == "IMDB":
-        items = F.when(body.rlike(_ENDS_ARRAY), F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"))
-    else:
-        items = F.when(body.rlike(_ENDS_OBJECT), F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>"))
+    path = "$" if feed == "IMDB" else "$.results"
+    items = F.try_variant_get(parse_whole_json(F.col("body")), path, "array<variant>")
     ok200 = F.col("status") == 200
     rows = responses.filter(F.col("feed") == feed).select(
         DAY, "page", "requested_at", "response_id", "status",
@@ -64,6 +83,23 @@ def usable_responses(responses: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def page_health(responses: DataFrame) -> DataFrame:
+    """Per feed, day and page: fetch attempts, failures by status, bodies cut short and whether a usable one came.
+
+    ``failures`` lists each status other than 200 with its number of responses.
+    """
+    parsed = [_parse(responses, feed)[0].withColumn("feed", F.lit(feed)) for feed in ("IMDB", "TMDB")]
+    rows = parsed[0].union(parsed[1]).select("feed", DAY, "page", "status", F.col("_items").isNotNull().alias("usable"))
+    each = rows.groupBy("feed", DAY, "page", "status").agg(F.count(F.lit(1)).alias("responses"), F.count_if("usable").alias("usable"))
+    good, failed = F.col("status") == 200, F.struct("status", "responses")
+    return each.groupBy("feed", DAY, "page").agg(
+        F.sum("responses").alias("attempts"),
+        F.array_sort(F.collect_list(F.when(~good, failed))).alias("failures"),
+        F.coalesce(F.sum(F.when(good, F.col("responses") - F.col("usable"))), F.lit(0)).alias("truncated"),
+        (F.sum("usable") > 0).alias("usable"),
+    )
+
+
 def ingest_responses(responses: DataFrame, feed: str) -> Ingested:
     """Typed raw records of ``feed`` ('IMDB' or 'TMDB'), one per list element.
 

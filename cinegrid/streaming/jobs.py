@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cinegrid.functions.text import unicode_trim
 from cinegrid.schemas import struct
 from cinegrid.session import work_folder
-from cinegrid.sources.responses import ingest_responses, usable_responses
+from cinegrid.sources.responses import ingest_responses, repeated_keys_allowed, usable_responses
 from cinegrid.sources.tables import table_path
 
 DAY = "processed_date"
@@ -124,7 +124,8 @@ def stream_ingest_responses(spark: SparkSession, source: str, out: str, pattern:
     (greatest requested_at, then response_id) are current, so a later
     response replaces a page's rows.  Restarting resumes from the checkpoint.
     """
-    _run(landed_stream(spark, source, RESPONSES, pattern), out, _ingest_batch, cache_batch=True)
+    with repeated_keys_allowed(spark):
+        _run(landed_stream(spark, source, RESPONSES, pattern), out, _ingest_batch, cache_batch=True)
     responses = _read_log(spark, out, "responses", USED_RESPONSES)
     latest = responses.groupBy("feed", DAY, "page").agg(
         F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id")
