@@ -28,13 +28,14 @@ BACKFILL_TO = "2025-06-30"
 BACKFILL_CHUNK_DAYS = 92
 DIMENSION_BATCH = "month"
 
-# Declared column types of the relational history table.  Text columns keep
-# the dialect's text type: Spark binds null text with that type, which a
-# VARCHAR column of some databases (Derby) refuses.
-JDBC_COLUMN_TYPES = (
-    "rating DOUBLE, vote_count INTEGER, metascore INTEGER, popularity DOUBLE, runtime INTEGER, "
-    "normalized_score DOUBLE"
-)
+# Declared column types of the relational history table.
+JDBC_COLUMN_TYPES = {
+    "processed_date": "DATE", "source": "VARCHAR(10)", "movie_id": "VARCHAR(50)", "title": "VARCHAR(100)", "media_type": "VARCHAR(20)",
+    "is_adult": "BOOLEAN", "release_date": "DATE", "language": "VARCHAR(20)", "genres": "VARCHAR(1000)", "rating": "DOUBLE",
+    "vote_count": "INTEGER", "metascore": "INTEGER", "popularity": "DOUBLE", "runtime": "INTEGER",
+    "imdb_movie_id": "VARCHAR(50)", "normalized_score": "DOUBLE",
+}
+JDBC_READERS = 16  # connections that read the relational table at the same time, each a range of days
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -99,28 +100,34 @@ def load_catalog_history(spark: SparkSession, root: str, out: str | None = None)
     return read_history(spark, kept.union(store.read("history", HISTORY)))
 
 
+def declared_types(url: str) -> str:
+    """The column declarations of the relational table.
+
+    Spark hands Derby a missing text as CLOB, which its VARCHAR columns refuse, so
+    there text columns keep that type.
+    """
+    derby = url.startswith("jdbc:derby:")
+    return ", ".join(f"{c} {t}" for c, t in JDBC_COLUMN_TYPES.items() if not (derby and t.startswith("VARCHAR")))
+
+
 def load_history_jdbc(spark: SparkSession, root: str, url: str | None = None, table: str = "catalog_history") -> DataFrame:
     """Append the passing days' merged catalog to a relational table; returns the table.
 
     Without ``url`` an in-process Derby database is used, which only this
     Spark process can see (a local trial); on a cluster pass the URL of a
-    shared database.
+    shared database.  The table is read back by ranges of days in many tasks.
     """
     url = url or f"jdbc:derby:memory:cinegrid_{uuid.uuid4().hex[:8]};create=true"
     inp = FeedInputs.load(spark, root)
     merged = stored(merged_frame(inp), "merged")
-    passing = merge.passing_rows(merged, merge.row_count_gate(merged, inp.days()))
-    rows = passing.withColumn("genres", sinks.genres_to_list_text("genres"))
-    (
-        rows.write.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("createTableColumnTypes", JDBC_COLUMN_TYPES)
-        .option("batchsize", 10000)
-        .mode("append")
-        .save()
-    )
-    back = spark.read.format("jdbc").option("url", url).option("dbtable", table).load()
+    gate = stored(merge.row_count_gate(merged, inp.days()), "gate")
+    rows = merge.passing_rows(merged, gate).withColumn("genres", sinks.genres_to_list_text("genres"))
+    rows.write.format("jdbc").options(url=url, dbtable=table, createTableColumnTypes=declared_types(url), batchsize=10000).mode("append").save()
+    source = spark.read.format("jdbc").options(url=url, dbtable=table)
+    first, last = source.load().agg(F.min(DAY), F.max(DAY)).first()
+    if first:
+        source = source.options(partitionColumn=DAY, lowerBound=str(first), upperBound=str(last + dt.timedelta(1)), numPartitions=JDBC_READERS)
+    back = source.load()
     return back.select([F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in HISTORY.fieldNames()])
 
 

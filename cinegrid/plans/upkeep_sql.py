@@ -2,8 +2,10 @@
 
 from cinegrid.plans.feeds_sql import (
     CALIBRATION_MEAN_SQL, CLEAN_IMDB_FEED_SQL, CLEAN_TMDB_FEED_SQL, LOOKUP_EXTERNAL_ID_SQL, MERGE_DAILY_FEEDS_SQL,
-    ROW_COUNT_GATE_SQL, SCORE_IMDB_FEED_SQL, SCORE_TMDB_FEED_SQL, _date, _r2, _trim, _WS,
+    INGEST_IMDB_RESPONSES_SQL, INGEST_TMDB_RESPONSES_SQL, ROW_COUNT_GATE_SQL, SCORE_IMDB_FEED_SQL, SCORE_TMDB_FEED_SQL, _date, _r2,
+    _trim, _WS,
 )
+from cinegrid.plans.reports_sql import DAILY_CATALOG_SQL
 
 
 def _title(expr: str) -> str:
@@ -91,7 +93,16 @@ SELECT feed, processed_date, page, CAST(sum(responses) AS BIGINT) AS attempts,
 FROM s GROUP BY ALL
 """
 
+_ORDERED = "(date_diff('day', DATE '1970-01-01', processed_date) * 1000000 + page) * 1000000 + position AS ingest_seq"
+
+CATALOG_FROM_RESPONSES_SQL = f"""
+WITH answered_imdb AS (SELECT *, {_ORDERED} FROM ({INGEST_IMDB_RESPONSES_SQL}) WHERE length({_trim('id')}) > 0),
+answered_tmdb AS (SELECT *, {_ORDERED} FROM ({INGEST_TMDB_RESPONSES_SQL}) WHERE id IS NOT NULL)
+SELECT * FROM ({DAILY_CATALOG_SQL.replace('imdb_titles', 'answered_imdb').replace('tmdb_titles', 'answered_tmdb')})
+"""
+
 ORACLES = {
+    "catalog_from_responses": CATALOG_FROM_RESPONSES_SQL,
     "match_unlinked_titles": MATCH_UNLINKED_TITLES_SQL,
     "restate_late_days": RESTATE_LATE_DAYS_SQL,
     "archive_stage_outputs": ARCHIVE_STAGE_OUTPUTS_SQL,
