@@ -33,6 +33,9 @@ ENTROPIES = 1_024  # steps from no entropy to that of 64 different bytes
 CHUNK = 1 << 18  # bytes worked on at once
 GROUP_ROWS = 4_096  # aimed-at documents that a task compares with their successors
 
+SHORT_TEXT = 512  # bytes below which a text also has all of its short windows as features, as few or no long ones fit
+SHORT_WINDOW = 16
+
 NEED = WINDOW + NEIGHBOURHOOD - 1  # bytes that a whole neighbourhood spans
 
 GAIN = np.arange(1, WINDOW + 1) * np.log2(np.arange(1, WINDOW + 1))
@@ -102,7 +105,7 @@ def filters(key: np.ndarray) -> np.ndarray:
 
 
 def digests(bodies: list[str], ranks: np.ndarray) -> list[np.ndarray]:
-    """Each text's Bloom filters; none for an empty text.  A text too short for a neighbourhood is one feature."""
+    """Each text's Bloom filters; none for an empty text.  A text below the shortest window is one feature."""
     raw = [t.encode("utf-8", "surrogatepass") for t in bodies]
     data = np.frombuffer(b"".join(raw), np.uint8)
     ends = np.cumsum([len(r) for r in raw])
@@ -117,11 +120,18 @@ def digests(bodies: list[str], ranks: np.ndarray) -> list[np.ndarray]:
     keys = features(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen]) if len(chosen) else np.array([], np.uint64)
     stops = np.searchsorted(chosen, ends).tolist()
     return [
-        filters(keys[start:stop] if len(r) >= NEED else np.array([xxhash.xxh64_intdigest(r)][: len(r)], np.uint64))
+        filters(np.concatenate([short_features(r), keys[start:stop]]) if len(r) < SHORT_TEXT else keys[start:stop])
         for start, stop, r in zip([0, *stops], stops, raw)
     ]
 
 
+def short_features(raw: bytes) -> np.ndarray:
+    """Keys of all short windows of a text, in order."""
+    if len(raw) < SHORT_WINDOW:
+        return np.array([xxhash.xxh64_intdigest(raw)][: len(raw)], np.uint64)
+    return features(np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), SHORT_WINDOW))
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How alike two digests are, 0 to 1: the mean best match of the shorter one's filters, by their set bits."""
     if not len(a) or not len(b):
