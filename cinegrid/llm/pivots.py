@@ -25,7 +25,7 @@ from cinegrid.session import stored
 from cinegrid.sources.tables import read_table
 
 SIMILARITY = 0.9
-NEAREST = 8  # pivots that describe a vector
+NEAREST = 12  # pivots that describe a vector; enough for near copies to share some even among the most pivots
 SHARED = 2  # pivots that two vectors must share to be compared
 APART = 0.8  # cosine from which a vector is too close to a pivot to become one too
 MAX_PIVOTS = 16_384  # most pivots; they are sent to every task
