@@ -13,6 +13,7 @@ chunk index at the end of the file finds any block without reading the others.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -136,7 +137,8 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")  # texts that hold such a token are encoded whole
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}  # the generation before; its words return when they occur again
         # Ids of tokens that start with a space, which the vocabulary writes as this letter.
@@ -163,14 +165,14 @@ class Encoder:
         again = missing & older.keys()
         known.update((w, older[w]) for w in again)
         new = list(missing - again)
-        alone = [w for w in new if w and w == w.strip()]
+        alone = [w for w in new if w and w == w.strip() and not self.special.search(w)]
         if len(alone) < len(new):
             known.update(dict.fromkeys(new))  # these do not stand between single spaces
         known.update(zip(alone, self.words(alone), strict=True))
         out: list[np.ndarray] = []
         for text, words, first in zip(rows, split, self.batch([words[0] for words in split])):
             rest = list(map(known.__getitem__, words[1:]))
-            if len(rest) and (None in rest or not words[0] or words[0][-1].isspace()):
+            if len(rest) and (None in rest or not words[0] or words[0][-1].isspace() or self.special.search(words[0])):
                 out += self.batch([text])
             else:
                 out.append(np.concatenate([first, np.frombuffer(b"".join(rest), "<u4")]))
