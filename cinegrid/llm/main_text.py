@@ -46,6 +46,10 @@ NOT_CONTENT_NAMES = frozenset(
     "subscribe subscription signup login comment comments reply replies respond disqus discussion related recommended share sharing "
     "social search pagination pager toolbar widget copyright disclaimer complementary contentinfo hidden".split()
 )
+LAYOUT_NAMES = frozenset(
+    "area bar block bottom box button buttons card col column container content desktop field fixed form group header heading icon icons "
+    "inner item items left link links list main mobile outer page panel post posts right row section site text title top wrapper".split()
+)
 CONTAINERS = ("article", "main")
 WRAPPERS = ("form", "fieldset", "header")  # not content by themselves, but some pages are wrapped in one
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
@@ -56,7 +60,9 @@ def is_other(tag: str, attributes: str, inside_article: bool) -> float:
     """How surely an element says that it is not part of an article: by its tag, class, id or role, or by being hidden.
 
     0 if it does not.  ``comments`` names what the element is, while
-    ``with-comments`` only mentions it and may describe the layout.
+    ``with-comments`` only mentions it and may describe the layout.  Inside an
+    article, a name has to be about such things and layout alone: ``related-posts``
+    is, ``related-work`` is not.
     """
     sure = 0.0
     if tag in WRAPPERS and not (tag == "header" and inside_article):
@@ -70,7 +76,8 @@ def is_other(tag: str, attributes: str, inside_article: bool) -> float:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return ALWAYS
         if name in ("class", "id", "role"):
-            words = {w.lower() for w in NAME.findall(value)}
+            parts = [{w.lower() for w in NAME.findall(part)} for part in value.split()]
+            words = set().union(*[p for p in parts if not inside_article or p <= NOT_CONTENT_NAMES | LAYOUT_NAMES])
             found = words & NOT_CONTENT_NAMES | (words & {"header"} if not inside_article else set())
             if found:
                 sure = max(sure, MENTIONED if found.isdisjoint(value.lower().split()) else NAMED)
