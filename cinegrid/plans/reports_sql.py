@@ -145,10 +145,10 @@ SELECT * FROM (SELECT processed_date, genre, source, movie_id, title, rating,
 
 TOP_N_RANK_METHODS_SQL = f"""
 SELECT * FROM (SELECT processed_date, genre, source, movie_id, rating,
-  CAST(row_number() OVER w AS INTEGER) AS row_number, CAST(rank() OVER w AS INTEGER) AS rank,
-  CAST(dense_rank() OVER w AS INTEGER) AS dense_rank
+  CAST(row_number() OVER (w ORDER BY rating DESC, source, movie_id) AS INTEGER) AS row_number,
+  CAST(rank() OVER (w ORDER BY rating DESC) AS INTEGER) AS rank, CAST(dense_rank() OVER (w ORDER BY rating DESC) AS INTEGER) AS dense_rank
   FROM (SELECT *, unnest(genres) AS genre FROM {_E}) WHERE rating IS NOT NULL
-  WINDOW w AS (PARTITION BY processed_date, genre ORDER BY rating DESC, source, movie_id)) WHERE rank <= 2
+  WINDOW w AS (PARTITION BY processed_date, genre)) WHERE rank <= 2
 """
 
 TOP_POPULAR_SQL = f"""

@@ -1,10 +1,12 @@
 """Plan-shape checks: the properties the jobs rely on to scale."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 import compare
+from cinegrid.operators import rankings
 from cinegrid.plans import feeds, history, reports
 
 
@@ -21,10 +23,20 @@ def test_scoring_and_merge_run_without_python_or_whole_day_windows(spark):
 
 def test_top_k_reports_limit_groups_below_the_shuffle(spark):
     root = compare.data_root("sf0.001")
-    for job in (reports.top_per_genre, reports.top_per_language, reports.top_popular, reports.top_n_rank_methods):
+    for job in (reports.top_per_genre, reports.top_per_language, reports.top_popular):
         assert "WindowGroupLimit" in _plan(job(spark, root))
 
 
+def test_rank_methods_never_gather_the_ties_of_a_genre(spark):
+    root = compare.data_root("sf0.001")
+    catalog = history.enrich_catalog(spark, root).select("processed_date", F.explode("genres").alias("genre"), "rating")
+    assert "WindowGroupLimit" in _plan(rankings.top_rating_ranks(catalog))
+    # Rows are numbered within range partitions; only their few sums are ordered by genre.
+    plan = _plan(reports.top_n_rank_methods(spark, root))
+    windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", plan)
+    assert windows and all("_pid" in w for w in windows)
+
+
 def test_one_day_history_read_prunes_partitions(spark, scratch):
     root = compare.data_root("sf0.001")
     history.load_catalog_history(spark, root, out=scratch)
