@@ -15,9 +15,8 @@ from cinegrid.operators.enrich import catalog_extract, enrich
 from cinegrid.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED_COLUMNS, EXTRACT, GATE, SCORED_STAGE_COLUMNS, struct
 from cinegrid.functions.text import unicode_trim
 from cinegrid.session import stored, work_folder
-from cinegrid.sources import sinks, tables
+from cinegrid.sources import literal_lines, sinks, tables
 from cinegrid.sources.day_store import DayStore
-from cinegrid.sources.literal_lines import parse_stage, split_parsed
 from cinegrid.sources.responses import ingest_responses, page_health, repeated_keys_allowed
 
 log = logging.getLogger(__name__)
@@ -119,16 +118,9 @@ def feed_page_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_literal_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Landed dict-literal lines -> typed records of both feeds; bad lines quarantined.
-
-    The parse runs once: its result is written as a staging table, from which
-    the records and the quarantine are split and written per day.
-    """
+    """Landed dict-literal lines -> typed records of both feeds, written per day; bad lines quarantined."""
     out = out or work_folder(spark, "literal_records")
-    staged = parse_stage(tables.feed_lines(spark, root))
-    staged_path = os.path.join(out, "staged")
-    sinks.write_parquet_by_day(staged, staged_path)
-    parts = split_parsed(sinks.read_parquet_by_day(spark, staged_path, staged.schema))
+    parts = literal_lines.read_literal_records(tables.feed_lines(spark, root))
     sinks.write_parquet_by_day(parts.quarantine, os.path.join(out, "quarantine"))
     sinks.write_parquet_by_day(parts.records, os.path.join(out, "records"))
     return sinks.read_parquet_by_day(spark, os.path.join(out, "records"), parts.records.schema)
