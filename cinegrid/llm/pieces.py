@@ -8,8 +8,9 @@ occurrence of a word is cut anew, yet a rerun with the same seed gives the same
 ids.  All segmentations decode to the same text.
 
 Pieces never reach over a space or line break, so a text is encoded word by
-word.  Each task remembers how words are cut when no merge is passed over, and
-only merges those occurrences again in which one is.
+word.  Each task remembers the merges that make up a word when none is passed
+over, and only merges those occurrences again in which one of them is: a
+candidate that would not have been taken changes nothing by its absence.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -85,6 +87,9 @@ class Pieces:
             if len(char) == 1 and char != SPACE:
                 self.of_point[ord(char)] = symbol
         self.of_point[ord(" ")] = self.symbols[SPACE]
+        self.raw = [name.replace(SPACE, " ").encode() for name in self.names]
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
         self.spelled = {s: tuple(self.bytes[b] for b in c.encode()) for c, s in self.symbols.items() if s >= size}
 
     @staticmethod
@@ -119,9 +124,29 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids were made from."""
-        known = {i: b for b, i in self.bytes.items()}
-        raw = b"".join(bytes([known[i]]) if i in known else self.names[i].replace(SPACE, " ").encode() for i in ids)
-        return raw.decode("utf-8", "replace")[1:]  # the first space was put there by the encoder
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]  # the first space was put there by the encoder
+
+
+@dataclass
+class Ragged:
+    """Lists of ids in one array: list i starts at ``starts[i]`` and has ``counts[i]`` of them."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def take(self, which: np.ndarray) -> np.ndarray:
+        """The chosen lists' ids, one list after another."""
+        return self.ids[spread(self.starts[which], self.counts[which])]
+
+    def lists(self) -> list[list[int]]:
+        flat = self.ids.tolist()
+        return [flat[a : a + n] for a, n in zip(self.starts.tolist(), self.counts.tolist())]
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def places_of(left: np.ndarray, middle: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -167,12 +192,13 @@ def merge_long(pieces: Pieces, word: str, key: int, dropout: float) -> list[int]
     return pieces.ids([s for i, s in enumerate(symbols) if not gone[i]])
 
 
-def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float, seen: list | None = None) -> list[list[int]]:
+def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float, seen: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Encode many words of about equal length together, one merge in each per step.
 
     Every word is a row.  A merge puts the new symbol in the left one's column and
-    unlinks the right one, so a column is also the place in the word.  ``seen``
-    gets the candidates that came up, as arrays of word numbers and hashed places.
+    unlinks the right one, so a column is also the place in the word.  Returns the
+    ids of all words in a row and how many each has.  ``seen`` gets the merges
+    made, as arrays of word numbers and hashed places.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     width = int(sizes.max()) + 1  # the last column stands for the word's end
@@ -186,14 +212,10 @@ def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: flo
 
     def candidates(first, second, line, left, middle, right):
         made, ranks = pieces.look_up(first, second)
-        if dropout or seen is not None:
+        if dropout:
             there = np.nonzero(ranks != NEVER)
             line, left, middle, right = (np.broadcast_to(x, ranks.shape)[there] for x in (line, left, middle, right))
-            places = places_of(left, middle, right)
-            if seen is not None:
-                seen.append((line, places))
-            if dropout:
-                ranks[there] = np.where(kept(keys[line], places, dropout), ranks[there], NEVER)
+            ranks[there] = np.where(kept(keys[line], places_of(left, middle, right), dropout), ranks[there], NEVER)
         return made, ranks
 
     made, ranks = np.zeros_like(symbols), np.full(symbols.shape, NEVER, np.int32)
@@ -209,6 +231,8 @@ def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: flo
         left = base + best
         gone = after[left]
         right = after[base + gone]
+        if seen is not None:
+            seen.append((rows, places_of(best, gone, right)))
         symbols[left], after[left], alive[base + gone], before[base + right] = made[left], right, False, best
         ranks[line, gone] = NEVER
         previous = before[left]
@@ -222,80 +246,92 @@ def merge_short(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: flo
             made[base + at], ranks[line, at] = candidates(a, b, rows, at, middle, end)
     lengths = alive.reshape(-1, width).sum(axis=1)
     final = symbols[alive]
-    flat, stops = final.tolist(), np.cumsum(lengths)
-    odd = np.unique(np.searchsorted(stops, np.flatnonzero((final < 0) | (final >= len(pieces.names))), side="right"))
-    stops = stops.tolist()
-    parts = [flat[a:b] for a, b in zip([0, *stops], stops)]
-    for i in odd.tolist():
-        parts[i] = pieces.ids(parts[i])
-    return parts
-
-
-def encode_words(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float, seen: list | None = None) -> list[list[int]]:
-    """Ids of words; the keys only matter with dropout.  ``seen`` gets the candidates of words up to ``SHORT``."""
-    out: list[list[int]] = [[]] * len(words)
+    odd = np.flatnonzero((final < 0) | (final >= len(pieces.names)))
+    if not len(odd):
+        return final, lengths
+    spelled = [pieces.ids([s]) for s in final[odd].tolist()]
+    sizes = np.ones(len(final), np.int64)
+    sizes[odd] = list(map(len, spelled))
+    lengths += np.bincount(np.searchsorted(np.cumsum(lengths), odd, side="right"), sizes[odd] - 1, len(words)).astype(np.int64)
+    starts, final = np.cumsum(sizes) - sizes, np.repeat(final, sizes)
+    final[spread(starts[odd], sizes[odd])] = list(chain.from_iterable(spelled))
+    return final, lengths
+
+
+def encode_words(pieces: Pieces, words: list[str], keys: np.ndarray, dropout: float, seen: list | None = None) -> Ragged:
+    """Ids of words; the keys only matter with dropout.  ``seen`` gets the merges of words up to ``SHORT``."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
     short = order[: np.searchsorted(sizes[order], SHORT, side="right")]
+    ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at in range(0, len(short), 4096):
         part, own = short[at : at + 4096], None if seen is None else []
-        for i, ids in zip(part.tolist(), merge_short(pieces, [words[i] for i in part.tolist()], keys[part], dropout, own)):
-            out[i] = ids
+        found, lengths = merge_short(pieces, [words[i] for i in part.tolist()], keys[part], dropout, own)
+        ids.append(found)
+        counts.append(lengths)
         if own:
             seen += [(part[line], places) for line, places in own]
     for i in order[len(short) :].tolist():
-        out[i] = merge_long(pieces, words[i], int(keys[i]), dropout)
-    return out
+        ids.append(np.array(merge_long(pieces, words[i], int(keys[i]), dropout), np.int64))
+        counts.append(np.array([len(ids[-1])]))
+    lengths, starts = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+    lengths[order] = found = np.concatenate(counts)
+    starts[order] = np.cumsum(found) - found
+    return Ragged(np.concatenate(ids), starts, lengths)
 
 
 class Known:
-    """Words as they are cut without dropout, and the hashed places of the candidates that come up on the way."""
+    """Words as they are cut without dropout, and the hashed places of the merges made on the way."""
 
     def __init__(self):
         self.numbers: dict[str, int] = {}
-        self.ids: list[list[int]] = []
-        self.starts, self.places = np.zeros(1, np.int64), np.zeros(0, np.uint64)
+        none = np.zeros(0, np.int64)
+        self.words, self.merges = Ragged(none, none, none), Ragged(none.astype(np.uint64), none, none)
 
     def learn(self, pieces: Pieces, words: list[str]) -> None:
         seen: list[tuple[np.ndarray, np.ndarray]] = []
-        self.numbers.update(zip(words, range(len(self.ids), len(self.ids) + len(words))))
-        self.ids += encode_words(pieces, words, np.zeros(len(words), np.uint64), 0.0, seen)
-        line, places = map(np.concatenate, zip(*seen)) if seen else (np.zeros(0, np.int64), self.places[:0])
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.bincount(line, minlength=len(words))))
-        self.places = np.append(self.places, places[np.argsort(line, kind="stable")])
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.words = joined(self.words, encode_words(pieces, words, np.zeros(len(words), np.uint64), 0.0, seen))
+        line, places = map(np.concatenate, zip(*seen)) if seen else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        counts = np.bincount(line, minlength=len(words))
+        self.merges = joined(self.merges, Ragged(places[np.argsort(line, kind="stable")], np.cumsum(counts) - counts, counts))
 
     def passed_over(self, numbers: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
-        """Which occurrences of words have a candidate that is passed over."""
-        counts = self.starts[numbers + 1] - self.starts[numbers]
-        ends = np.cumsum(counts)
-        which = np.repeat(np.arange(len(numbers)), counts)
-        at = np.arange(len(which)) + np.repeat(self.starts[numbers] - ends + counts, counts)
+        """Which occurrences of words have a merge that is passed over."""
+        which = np.repeat(np.arange(len(numbers)), self.merges.counts[numbers])
         out = np.zeros(len(numbers), bool)
-        out[which[~kept(keys[which], self.places[at], dropout)]] = True
+        out[which[~kept(keys[which], self.merges.take(numbers), dropout)]] = True
         return out
 
 
-def encode_texts(pieces: Pieces, rows: list[tuple[int, str]], seed: int, dropout: float, known: Known) -> list[list[int]]:
+def joined(first: Ragged, second: Ragged) -> Ragged:
+    """The lists of both, those of the second after the first's."""
+    starts = np.concatenate([first.starts, second.starts + len(first.ids)])
+    return Ragged(np.concatenate([first.ids, second.ids]), starts, np.concatenate([first.counts, second.counts]))
+
+
+def encode_texts(pieces: Pieces, rows: list[tuple[int, str]], seed: int, dropout: float, known: Known) -> Ragged:
     """Ids of each (document key, text); the key, the seed and a word's place in the text choose the merges passed over."""
-    found = [WORDS.findall(" " + text) for _, text in rows]
+    found = [WORDS.findall(" " + text) if text else [] for _, text in rows]
     words = list(chain.from_iterable(found))
-    if len(known.ids) > CACHED_WORDS:
+    if len(known.numbers) > CACHED_WORDS:
         known.__init__()
     if new := list({w for w in words if w not in known.numbers}):
         known.learn(pieces, new)
     numbers = np.fromiter(map(known.numbers.__getitem__, words), np.int64, len(words))
-    parts = list(map(known.ids.__getitem__, numbers.tolist()))
     counts = np.fromiter(map(len, found), np.int64, len(found))
     ends = np.cumsum(counts)
+    source = known.words
     if dropout:
         texts_keys = mixed(np.array([key % 2**64 for key, _ in rows], np.uint64) ^ mixed(np.array([seed], np.uint64)))
         place = np.arange(len(words)) - np.repeat(ends - counts, counts) + 1
         keys = mixed(np.repeat(texts_keys, counts) + place.astype(np.uint64))
-        long = np.fromiter(map(len, words), np.int64, len(words)) > SHORT
+        long = np.fromiter(map(len, known.numbers), np.int64, len(known.numbers))[numbers] > SHORT
         again = np.flatnonzero(long | known.passed_over(numbers, keys, dropout))
-        for i, ids in zip(again.tolist(), encode_words(pieces, [words[i] for i in again.tolist()], keys[again], dropout)):
-            parts[i] = ids
-    return [list(chain.from_iterable(parts[end - n : end])) for end, n in zip(ends.tolist(), counts.tolist())]
+        source = joined(source, encode_words(pieces, [words[i] for i in again.tolist()], keys[again], dropout))
+        numbers[again] = len(known.numbers) + np.arange(len(again))
+    stops = np.append(0, np.cumsum(source.counts[numbers]))[np.append(0, ends)]
+    return Ragged(source.take(numbers), stops[:-1], np.diff(stops))
 
 
 def model_path(folder: str | None = None) -> str:
@@ -319,10 +355,11 @@ def encode(
         for part in slices(batches, 256):
             keys = ((i or 0) + (n or 0) * COPY_STEP for i, n in zip(part["doc_id"].to_pylist(), part["copy"].to_pylist()))
             rows = list(zip(keys, texts(part["text"])))
-            ids = [i if t else [] for i, (_, t) in zip(encode_texts(pieces, rows, seed, dropout, known), rows)]
-            columns = [part["doc_id"], pa.array(ids, pa.list_(pa.int32()))]
+            found = encode_texts(pieces, rows, seed, dropout, known)
+            ids = pa.ListArray.from_arrays(np.append(found.starts, len(found.ids)).astype(np.int32), found.ids.astype(np.int32))
+            columns = [part["doc_id"], ids]
             if decode:
-                columns.append(pa.array([pieces.decode(i) for i in ids], pa.string()))
+                columns.append(pa.array([pieces.decode(i) for i in found.lists()], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"][: len(columns)])
 
     number = (F.col(copy) if copy else F.lit(0)).cast("long").alias("copy")
