@@ -84,6 +84,12 @@ def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     return required_nulls(tables.catalog_history(spark, root))
 
 
+def stored_history(spark: SparkSession, root: str, store: DayStore) -> DataFrame:
+    """The history as stored: the days that ``store`` holds, all others from ``catalog_history``."""
+    kept = tables.catalog_history(spark, root).select(*HISTORY.fieldNames()).join(F.broadcast(store.days("history")), DAY, "left_anti")
+    return kept.union(store.read("history", HISTORY))
+
+
 def load_catalog_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load each passing day's merged catalog into the history, replacing that day; returns the history.
 
@@ -96,8 +102,7 @@ def load_catalog_history(spark: SparkSession, root: str, out: str | None = None)
     gate = stored(merge.row_count_gate(merged, inp.days_to_replace(store.days("history"))), "gate")
     store.stage("history", merge.passing_rows(merged, gate).withColumn("genres", sinks.genres_to_list_text("genres")))
     store.publish(gate.filter("passed"), withdrawn=gate.filter("NOT passed"))
-    kept = tables.catalog_history(spark, root).select(*HISTORY.fieldNames()).join(F.broadcast(store.days("history")), DAY, "left_anti")
-    return read_history(spark, kept.union(store.read("history", HISTORY)))
+    return read_history(spark, stored_history(spark, root, store))
 
 
 def declared_types(url: str) -> str:

@@ -49,6 +49,7 @@ running_avg_rating = _on_catalog(rankings.running_avg_rating)
 popularity_rank_per_year = _on_catalog(rankings.popularity_rank_per_year)
 top_n_rank_methods = _on_catalog(rankings.top_n_rank_methods)
 top_popular = _on_catalog(rankings.top_popular)
+fastest_growing_titles = _on_catalog(rankings.fastest_growing_titles)
 title_rank_movement = _on_catalog(rankings.title_rank_movement)
 similar_titles_by_genre = _on_catalog(rankings.similar_titles_by_genre)
 new_and_dropped_titles = _on_catalog(rankings.new_and_dropped_titles)

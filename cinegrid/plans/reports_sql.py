@@ -232,7 +232,17 @@ SELECT * FROM ({TRANSFORM_CATALOG_EXTRACT_SQL})
 WHERE processed_date = (SELECT max(processed_date) FROM catalog_history WHERE source IN ('IMDB', 'TMDB'))
 """
 
+FASTEST_GROWING_TITLES_SQL = f"""
+WITH v AS (SELECT processed_date, source, movie_id, CAST(max(vote_count) AS BIGINT) AS votes FROM {_E} GROUP BY ALL),
+g AS (SELECT *, votes - lag(votes) OVER w AS gained, CAST(date_diff('day', lag(processed_date) OVER w, processed_date) AS INTEGER) AS days
+      FROM v WINDOW w AS (PARTITION BY source, movie_id ORDER BY processed_date))
+SELECT processed_date, source, CAST(row_number() OVER (PARTITION BY processed_date, source ORDER BY gained / days DESC, movie_id) AS INTEGER)
+       AS position, movie_id, gained, days, gained / days AS votes_per_day
+FROM g WHERE gained > 0 QUALIFY position <= 10
+"""
+
 ORACLES = {
+    "fastest_growing_titles": FASTEST_GROWING_TITLES_SQL,
     "enrich_catalog": ENRICH_CATALOG_SQL,
     "read_catalog_history": READ_CATALOG_HISTORY_SQL,
     "transform_catalog_extract": TRANSFORM_CATALOG_EXTRACT_SQL,

@@ -5,7 +5,7 @@ from cinegrid.plans.feeds_sql import (
     INGEST_IMDB_RESPONSES_SQL, INGEST_TMDB_RESPONSES_SQL, ROW_COUNT_GATE_SQL, SCORE_IMDB_FEED_SQL, SCORE_TMDB_FEED_SQL, _date, _r2,
     _trim, _WS,
 )
-from cinegrid.plans.reports_sql import DAILY_CATALOG_SQL
+from cinegrid.plans.reports_sql import DAILY_CATALOG_SQL, READ_CATALOG_HISTORY_SQL
 
 
 def _title(expr: str) -> str:
@@ -24,6 +24,26 @@ SELECT tmdb_id, imdb_id, CAST(gap AS INTEGER) AS days_apart, count(*) OVER (PART
 QUALIFY row_number() OVER (PARTITION BY tmdb_id ORDER BY gap, imdb_id) = 1
 """
 
+SUSPECT_ID_LINKS_SQL = f"""
+WITH i AS (SELECT {_trim('id')} AS imdb_id, {_title('primaryTitle')} AS title, {_date('releaseDate')} AS released, processed_date FROM imdb_titles),
+t AS (SELECT id AS tmdb_id, {_title('title')} AS title, {_date('release_date')} AS released, processed_date FROM tmdb_titles),
+l AS (SELECT tmdb_id, imdb_id, count(*) OVER (PARTITION BY imdb_id) - 1 AS rivals FROM ({LOOKUP_EXTERNAL_ID_SQL}) WHERE imdb_id IN (SELECT imdb_id FROM i)),
+p AS (SELECT DISTINCT tmdb_id, imdb_id, rivals, t.title AS a, i.title AS b, t.released AS c, i.released AS d, t.processed_date AS e, i.processed_date AS f
+      FROM l JOIN t USING (tmdb_id) JOIN i USING (imdb_id))
+SELECT tmdb_id, imdb_id, CAST(min(abs(date_diff('day', c, d))) AS INTEGER) AS days_apart, count(DISTINCT e) FILTER (e = f) AS shared_days, rivals
+FROM p GROUP BY tmdb_id, imdb_id, rivals HAVING count(a) > 0 AND count(b) > 0 AND NOT coalesce(bool_or(a = b), false)
+"""
+
+RELINK_CATALOG_HISTORY_SQL = f"""
+WITH x AS (SELECT CAST(tmdb_id AS VARCHAR) AS movie_id, arg_max({{'id': imdb_id}}, (looked_up_at, lookup_id)).id AS answer
+           FROM id_links WHERE status = 200 GROUP BY tmdb_id),
+h AS ({READ_CATALOG_HISTORY_SQL}),
+c AS (SELECT h.* REPLACE (CASE WHEN h.source IS DISTINCT FROM 'TMDB' THEN h.imdb_movie_id WHEN x.movie_id IS NOT NULL THEN nullif({_trim('x.answer')}, '')
+                          ELSE nullif(nullif({_trim('h.imdb_movie_id')}, ''), 'None') END AS imdb_movie_id) FROM h LEFT JOIN x USING (movie_id))
+SELECT DISTINCT * FROM c WHERE source IS DISTINCT FROM 'TMDB' OR NOT EXISTS (
+  SELECT 1 FROM h WHERE h.source = 'IMDB' AND h.processed_date = c.processed_date AND h.movie_id = c.imdb_movie_id)
+"""
+
 _IN_TIME = "epoch_us(landed_at) < (date_diff('day', DATE '1970-01-01', processed_date) + 1) * 86400000000"
 
 RESTATE_LATE_DAYS_SQL = f"""
@@ -102,6 +122,8 @@ SELECT * FROM ({DAILY_CATALOG_SQL.replace('imdb_titles', 'answered_imdb').replac
 """
 
 ORACLES = {
+    "suspect_id_links": SUSPECT_ID_LINKS_SQL,
+    "relink_catalog_history": RELINK_CATALOG_HISTORY_SQL,
     "catalog_from_responses": CATALOG_FROM_RESPONSES_SQL,
     "match_unlinked_titles": MATCH_UNLINKED_TITLES_SQL,
     "restate_late_days": RESTATE_LATE_DAYS_SQL,

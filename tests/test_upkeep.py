@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import compare
+from cinegrid.operators.id_links import relinked
 from cinegrid.operators.title_match import match_unlinked_titles
 from cinegrid.plans import history, upkeep
 from cinegrid.schemas import CATALOG_DDL
@@ -65,3 +66,30 @@ def test_restating_leaves_other_days_alone(spark, scratch):
     newest = store.days("catalog").join(first.select("processed_date").distinct(), "processed_date").select("version").distinct().count()
     assert versions == 2 and newest == 1 and changed < store.days("catalog").count()
     assert upkeep.restate_late_days(spark, root, scratch).count() == 0  # nothing is left to restate
+
+
+def test_relinking_writes_changed_days_only_and_once(spark, scratch):
+    root = compare.data_root("sf0.001")
+    first = upkeep.relink_catalog_history(spark, root, scratch)
+    rows = sorted(map(repr, first.collect()))
+    store = upkeep.DayStore(spark, scratch)
+    held = {(r["processed_date"], r["version"]) for r in store.days("history").collect()}
+    stored = {r["processed_date"] for r in first.select("processed_date").distinct().collect()}
+    assert len(held) <= len(stored) and rows
+    assert sorted(map(repr, upkeep.relink_catalog_history(spark, root, scratch).collect())) == rows
+    assert {(r["processed_date"], r["version"]) for r in store.days("history").collect()} == held  # nothing was left to change
+
+
+def test_relinked_rows_follow_the_latest_lookup(spark):
+    # Made-up rows: a corrected id, a movie that IMDb lists too, one without a lookup and one of another source.
+    day = dt.date(2025, 1, 1)
+    rows = [("IMDB", "tt1", None), ("TMDB", "1", "tt9"), ("TMDB", "2", "tt8"), ("TMDB", "3", " None "), ("TMDB", "4", "tt4"), ("tmdb", "1", "tt9")]
+    history = spark.createDataFrame([(day, *r) for r in rows], "processed_date date, source string, movie_id string, imdb_movie_id string")
+    links = [(1, 1, dt.datetime(2025, 1, 1), 200, "tt1 "), (2, 2, dt.datetime(2025, 1, 2), 200, "tt2"), (3, 2, dt.datetime(2025, 1, 3), 500, "tt3")]
+    lookups = spark.createDataFrame(links, "lookup_id long, tmdb_id long, looked_up_at timestamp, status int, imdb_id string")
+    got = {(r["source"], r["movie_id"]): (r["imdb_movie_id"], r["twice"], r["changed"]) for r in relinked(history, lookups).collect()}
+    assert got == {
+        ("IMDB", "tt1"): (None, False, False), ("TMDB", "1"): ("tt1", True, True), ("TMDB", "2"): ("tt2", False, True),
+        ("TMDB", "3"): (None, False, True), ("TMDB", "4"): ("tt4", False, False), ("tmdb", "1"): ("tt9", False, False),
+    }
+    assert relinked(history.limit(0), lookups).count() == 0
