@@ -1,6 +1,7 @@
 """Unit tests of the operators on small rows built here, including odd ones."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -191,3 +192,20 @@ def test_joined_genre_table_equals_map_literal(spark):
     inlined = {r[0]: r[1] for r in records.select("ingest_seq", map_genre_codes("genre_ids", m)).collect()}
     assert {k: v[0] for k, v in joined.items()} == inlined
     assert {k: v[1] for k, v in joined.items()} == {1: 1, 2: 0, 3: 0, 4: 2, 5: 0}
+
+
+def test_similar_titles_with_short_and_long_genre_lists(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "SUBSET_GENRES", 3)  # lists of 4 to 6 genres are long here
+    random.seed(8)
+    day, names = dt.date(2025, 1, 1), list("abcdefg")
+    movies = {f"m{i:03}": (set(random.sample(names, random.randint(1, 6))), random.choice([None, 1.0, 2.0, 3.0])) for i in range(150)}
+    rows = [(day, m, sorted(g), s, 1) for m, (g, s) in movies.items()]
+    table = spark.createDataFrame(rows, "processed_date date, movie_id string, genres array<string>, normalized_score double, vote_count int")
+    similar = rankings.similar_titles_by_genre(table)
+    want = set()
+    for m, (g, _) in movies.items():
+        near = sorted((-len(g & h) / len(g | h), -(s or 0.0), o) for o, (h, s) in movies.items() if o != m and g & h)
+        want |= {(m, i + 1, o, -sim) for i, (sim, _, o) in enumerate(near[:5])}
+    assert {tuple(r) for r in similar.collect()} == want
+    monkeypatch.setattr(rankings, "SUBSET_GENRES", 8)
+    assert {tuple(r) for r in rankings.similar_titles_by_genre(table).collect()} == want
