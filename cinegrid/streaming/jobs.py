@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ DAY = "processed_date"
 LATENESS_DAYS = 3
 MICROS_PER_DAY = 86_400_000_000
 TRENDING_TOP = 3
+BATCH_BYTES = 256 << 20  # landed files that one batch takes, at least one file
 
 RESPONSES = struct(
     "response_id bigint, feed string, processed_date date, page int, requested_at timestamp, status int, body string"
@@ -37,12 +39,15 @@ IMDB_LANDED = struct(
 
 
 def landed_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` or below it (optionally matching ``pattern``)."""
+    """A stream of the Parquet files landing in ``folder`` or below it (optionally matching ``pattern``).
+
+    A batch takes files up to ``batch_bytes``, so many small files do not each cost a batch.
+    """
     reader = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", True)
     )
     if pattern:
@@ -180,28 +185,49 @@ def stream_daily_feed_counts(
 TITLE_STATE = struct(
     "id bigint, title string, vote_count int, popularity double, last_date date, ingest_seq bigint"
 )
+UPDATES = T.StructType([*TITLE_STATE, T.StructField("batch", T.LongType())])
+TITLES = T.StructType([*TITLE_STATE, T.StructField("version", T.StringType())])
+MERGES = struct("upto bigint, version string")
+
+
+def _newest_titles(rows: DataFrame) -> DataFrame:
+    """One row per movie: the values of its record with the greatest (last_date, ingest_seq)."""
+    values = F.struct(*[c for c in TITLE_STATE.fieldNames() if c != "id"])
+    return rows.groupBy("id").agg(F.max_by(values, F.struct("last_date", "ingest_seq")).alias("s")).select("id", "s.*")
+
+
+def _upsert_titles(spark: SparkSession, out: str) -> DataFrame:
+    """Merge the updates of new batches into the movie table; returns the table.
+
+    The merged table is a new version, which counts once ``merges`` lists it with
+    its last batch.  After a stop before that, the same updates are merged again.
+    """
+    last = _read_log(spark, out, "merges", MERGES).orderBy(F.desc("upto")).first()
+    titles = _read_log(spark, out, "titles", TITLES).filter(F.col("version") == (last["version"] if last else "")).drop("version")
+    new = _read_log(spark, out, "updates", UPDATES).filter(F.col("batch") > (last["upto"] if last else -1))
+    upto = new.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return titles
+    version = f"v{uuid.uuid4().hex}"
+    path = os.path.join(out, "titles", f"version={version}")
+    _newest_titles(titles.union(new.drop("batch"))).write.parquet(path)
+    spark.createDataFrame([(upto, version)], MERGES).coalesce(1).write.mode("append").parquet(os.path.join(out, "merges"))
+    return spark.read.schema(TITLE_STATE).parquet(path)
 
 
 def stream_title_upsert(spark: SparkSession, source: str, out: str, pattern: str | None = None) -> DataFrame:
     """Latest known values of each TMDB movie, whatever order records land in.
 
-    A streaming aggregation keeps one state row per movie: the record with the
-    greatest (processed_date, ingest_seq).  Each batch writes the movies it
-    updated; the table is the newest update per movie.
+    Each batch is reduced to its newest record per movie, the greatest
+    (processed_date, ingest_seq), and appended to the updates.  At the end of the run
+    these are merged into the movie table at once, so the stream keeps no state and
+    the table is not rewritten for every file that lands.
     """
-    latest = landed_stream(spark, source, TMDB_LANDED, pattern).groupBy("id").agg(
-        F.max_by(
-            F.struct(unicode_trim("title").alias("title"), "vote_count", "popularity",
-                     F.col(DAY).alias("last_date"), "ingest_seq"),
-            F.struct(DAY, "ingest_seq"),
-        ).alias("s")
-    ).select("id", "s.*")
-    _run(latest, out, lambda b: {"updates": b}, mode="update")
-    updates = _read_log(spark, out, "updates", TITLE_STATE)
-    best = updates.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in TITLE_STATE.fieldNames() if c != "id"]), F.struct("last_date", "ingest_seq")).alias("s")
+    landed = landed_stream(spark, source, TMDB_LANDED, pattern).select(
+        "id", unicode_trim("title").alias("title"), "vote_count", "popularity", F.col(DAY).alias("last_date"), "ingest_seq"
     )
-    return best.select("id", "s.title", "s.vote_count", "s.popularity", "s.last_date")
+    _run(landed, out, lambda b: {"updates": _newest_titles(b)})
+    return _upsert_titles(spark, out).select("id", "title", "vote_count", "popularity", "last_date")
 
 
 # ------------------------------------------------------------ hourly trending

@@ -69,3 +69,16 @@ def test_response_stream_replaces_page_rows(spark, scratch):
                        (3, "IMDB", D0, 1, T0 + dt.timedelta(hours=2), 500, "oops")], schema, "b2")
     got = sorted((r["position"], r["movie_id"], r["response_id"]) for r in jobs.stream_ingest_responses(spark, src, out).collect())
     assert got == [(0, "tt2", 2), (1, "tt3", 2)]
+
+
+def test_title_upsert_takes_many_small_files_at_once_and_merges_once(spark, scratch):
+    src, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
+    for i in range(6):
+        _land(spark, src, [_tmdb_row(i, D0, T0, 7, f"t{i}"), _tmdb_row(10 + i, D0, T0, i + 20)], jobs.TMDB_LANDED, f"b{i}")
+    got = {r["id"]: r["title"] for r in jobs.stream_title_upsert(spark, src, out).collect()}
+    assert got == {7: "t5"} | {i + 20: "T" for i in range(6)}
+    assert len([f for f in os.listdir(os.path.join(out, "updates")) if f.startswith("batch=")]) == 1
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))  # the movie table holds the values
+    _land(spark, src, [_tmdb_row(99, D0, T0, 7, "last")], jobs.TMDB_LANDED, "b9")
+    assert {r["id"]: r["title"] for r in jobs.stream_title_upsert(spark, src, out).collect()} == got | {7: "last"}
+    assert len([f for f in os.listdir(os.path.join(out, "titles")) if f.startswith("version=")]) == 2
