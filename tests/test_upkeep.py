@@ -93,3 +93,11 @@ def test_relinked_rows_follow_the_latest_lookup(spark):
         ("TMDB", "3"): (None, False, True), ("TMDB", "4"): ("tt4", False, False), ("tmdb", "1"): ("tt9", False, False),
     }
     assert relinked(history.limit(0), lookups).count() == 0
+
+
+def test_archived_records_are_shuffled_once(spark):
+    day = dt.date(2025, 1, 1)
+    rows = [(day, 1, "a"), (day, 1, "a"), (day, 2, None), (day + dt.timedelta(1), 3, "a")]
+    once = upkeep.records_by_day(spark.createDataFrame(rows, "processed_date date, ingest_seq long, title string"))
+    assert str(once._jdf.queryExecution().executedPlan()).count("Exchange") == 1
+    assert sorted(once.collect(), key=lambda r: r["ingest_seq"]) == [rows[0], *rows[2:]]
