@@ -101,3 +101,18 @@ def test_archived_records_are_shuffled_once(spark):
     once = upkeep.records_by_day(spark.createDataFrame(rows, "processed_date date, ingest_seq long, title string"))
     assert str(once._jdf.queryExecution().executedPlan()).count("Exchange") == 1
     assert sorted(once.collect(), key=lambda r: r["ingest_seq"]) == [rows[0], *rows[2:]]
+
+
+def test_catalog_versions_meet_without_their_texts(spark):
+    def row(movie, title, score):
+        return (dt.date(2025, 1, 1), "IMDB", movie, title, "movie", False, None, "en", ["Drama"], 1.0, 1, 1, None, 1, None, score)
+
+    old = spark.createDataFrame([row("1", None, 1.0), row("2", "a", 1.0), row("3", "a", None), row("4", "a", 2.0)], CATALOG_DDL)
+    new = spark.createDataFrame([row("1", None, 1.0), row("2", "", 1.0), row("3", "a", 5.0), row("5", None, None)], CATALOG_DDL)
+    changes = upkeep.catalog_changes(old, new)
+    got = {r["movie_id"]: (r["change"], r["closed_score"], r["final_score"]) for r in changes.collect()}
+    assert got == {"2": ("changed", 1.0, 1.0), "3": ("changed", None, 5.0), "4": ("removed", 2.0, None), "5": ("added", None, None)}
+    plan = changes._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Aggregate":
+        plan = plan.children().head()
+    assert "title" not in plan.children().head().schema().simpleString()
